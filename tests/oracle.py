@@ -33,6 +33,8 @@ def canon(v):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
+        if ts == ts.normalize():
+            return ts.date().isoformat()
         return ts.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
