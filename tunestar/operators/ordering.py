@@ -29,27 +29,31 @@ def arrival_buckets(file_col: str = "src_file", line_col: str = "line_no",
 
 
 def assign_sequence(df: DataFrame, order: list[str | Column], buckets: list[Column],
-                    id_col: str, start: int | Column = 1) -> DataFrame:
+                    id_col: str, start: int | Column = 1, small_buckets: bool = False) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the total order ``order``.
 
-    ``buckets`` must never decrease along ``order``.  Each bucket is numbered
-    locally; a running sum over the per-bucket counts (one row per bucket)
-    gives each bucket's offset.  The result equals a global ``row_number``
-    without moving all rows into one task.
+    ``buckets`` must never decrease along ``order``.  Rows are numbered
+    within their bucket; the largest local number of each bucket is its size,
+    and a running sum over those sizes (one row per bucket) gives each
+    bucket's offset.  The result equals a global ``row_number`` without
+    moving all rows into one task.  The bucket sizes are read from the
+    numbered rows themselves, so the input is shuffled once and its plan is
+    not run a second time.  ``small_buckets`` marks a bucket count with a
+    fixed bound, whose offsets are then broadcast.
     """
     names = [f"_bucket{i}" for i in range(len(buckets))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
-    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(*names, (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
     local = Window.partitionBy(*names).orderBy(*_cols(order))
+    numbered = keyed.withColumn("_local", F.row_number().over(local))
+    sizes = numbered.groupBy(*names).agg(F.max("_local").cast("long").alias("_n"))
+    running = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select(*names, (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    if small_buckets:
+        offsets = F.broadcast(offsets)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = (
-        keyed.withColumn("_local", F.row_number().over(local))
-        .join(offsets, names)
-        .withColumn(id_col, (start_col + F.col("_offset") + F.col("_local") - 1).cast("long"))
-    )
-    return numbered.drop(*names, "_offset", "_local")
+    return (numbered.join(offsets, names)
+            .withColumn(id_col, (start_col + F.col("_offset") + F.col("_local") - 1).cast("long"))
+            .drop(*names, "_offset", "_local"))
 
 
 def number_rows(df: DataFrame, cols: list[str], id_col: str, start: int | Column = 0,
@@ -62,7 +66,7 @@ def number_rows(df: DataFrame, cols: list[str], id_col: str, start: int | Column
     """
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n))
-    return assign_sequence(df, [F.col(c) for c in cols], [bucket], id_col, start)
+    return assign_sequence(df, [F.col(c) for c in cols], [bucket], id_col, start, small_buckets=True)
 
 
 def previous_in_order(df: DataFrame, key: list[str], order: list[str | Column],
