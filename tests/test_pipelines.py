@@ -94,3 +94,15 @@ def test_serving_tables_build(spark, odd, scratch):
     back = serving.read_extract(spark, os.path.join(out, "event_extract")).orderBy("_file", "_pos")
     assert rows_of(back.select(*serving.EXTRACT_COLUMNS).toPandas()) == rows_of(
         duck(odd).execute(serving.EVENT_EXTRACT_SQL).df())
+
+
+def test_keyed_load_rejects_and_publishes_nothing(spark, small, scratch):
+    store = os.path.join(scratch, "keyed")
+    # made-up change for the test: one play loses its user id, which the fact table requires
+    events = log_events(spark, small)
+    first_play = events.where("page = 'NextSong'").orderBy("landed_at", "src_file", "line_no").limit(1)
+    broken = events.join(first_play.select("src_file", "line_no"), ["src_file", "line_no"], "left_anti").unionByName(
+        first_play.withColumn("userId", F.lit("")))
+    with pytest.raises(pipelines.LoadRejected, match="songplays.user_id null"):
+        pipelines.keyed_load(spark, store, song_records(spark, small), broken)
+    assert pipelines.latest_version(spark, store) is None

@@ -37,12 +37,16 @@ def _tagged(existing: DataFrame, incoming: DataFrame, cols: list[str], order: li
     return old.unionByName(new)
 
 
-def insert_ignore(existing: DataFrame, incoming: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Insert the first incoming row of each unseen key; stored rows never change."""
+def insert_ignore_added(existing: DataFrame, incoming: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The rows an insert-ignore adds: the first incoming row of each key not yet stored."""
     cols = existing.columns
     fresh = first_per_key(incoming, keys, order, [c for c in cols if c not in keys])
-    added = fresh.join(existing.select(*keys), keys, "left_anti")
-    return existing.unionByName(added.select(*cols))
+    return fresh.join(existing.select(*keys), keys, "left_anti").select(*cols)
+
+
+def insert_ignore(existing: DataFrame, incoming: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Insert the first incoming row of each unseen key; stored rows never change."""
+    return existing.unionByName(insert_ignore_added(existing, incoming, keys, order))
 
 
 def upsert_columns(existing: DataFrame, incoming: DataFrame, keys: list[str],
