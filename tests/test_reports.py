@@ -1,4 +1,4 @@
-"""Reports against reference SQL, plus error bounds for the approximate ones."""
+"""Reports against their SQL statements, plus error bounds for the approximate ones."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Star builders against reference SQL, on the small and the odd table sets."""
+"""Star builders against their SQL statements, on the small and the odd table sets."""
 
 from __future__ import annotations
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .relational import ARRIVAL_ORDER
 
 LINES_PER_BLOCK = 1 << 16
 
@@ -117,6 +116,6 @@ def running_count_of_starts(df: DataFrame, key: list[str], order: list[str | Col
 
 
 __all__ = [
-    "ARRIVAL_ORDER", "arrival_buckets", "assign_sequence", "number_rows",
+    "arrival_buckets", "assign_sequence", "number_rows",
     "previous_in_order", "running_count_of_starts",
 ]

@@ -329,7 +329,7 @@ def approx_heavy_songs(spark: SparkSession, root: str, share: float = 0.001) ->
         "song", "artist", F.col("n").cast("double").alias("plays"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 _PLAY_DELIVERIES = "(SELECT DISTINCT src_file, line_no, song, artist, userId, ts, level, length FROM log_events WHERE page = 'NextSong')"
 

@@ -21,9 +21,9 @@ from ..functions.casting import registration_text, user_id_int
 from ..functions.timeparts import (calendar_parts, epoch_ms_to_timestamp, weekday_monday_zero,
                                    weekday_name, weekday_sunday_zero)
 from ..operators.joins import first_match_lookup, join_inner_catalog, join_left_catalog, lookup_first_match
-from ..operators.merge import first_per_key, last_per_key
+from ..operators.merge import first_per_key
 from ..operators.ordering import arrival_buckets, assign_sequence, number_rows
-from ..operators.relational import ARRIVAL_ORDER, filter_not_null, filter_plays, known_user
+from ..operators.relational import ARRIVAL_ORDER, filter_not_null, filter_plays
 from ..sources.tables import log_events, song_records
 
 SONG_ORDER = ["src_file", "line_no"]
@@ -336,7 +336,7 @@ def songplays_keyed(spark: SparkSession, root: str) -> DataFrame:
     return songplays_keyed_from(log_events(spark, root), songs_keyed_from(songs), artists_keyed_from(songs))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statements of the results (DuckDB)
 
 STAGE_EVENTS_SQL = """
 SELECT artist, auth, firstName AS firstname, gender, CAST(itemInSession AS INTEGER) AS iteminsession,

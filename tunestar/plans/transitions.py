@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.timeparts import event_date
 from ..operators.graph import connected_components, pagerank
 from ..operators.ordering import previous_in_order
-from ..operators.relational import DELIVERY_KEY, deliveries_once, filter_plays, known_user
+from ..operators.relational import deliveries_once, filter_plays, known_user
 from ..sources.tables import log_events
 
 PLAY_ORDER = ["ts", "itemInSession", "landed_at", "src_file", "line_no"]
