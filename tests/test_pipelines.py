@@ -47,6 +47,9 @@ def test_warehouse_load_reset_and_rerun(spark, small, scratch):
     once = _counts(pipelines.warehouse_star_load(spark, small, db))
     want = _counts(spark.createDataFrame(duck(small).execute(pipelines.WAREHOUSE_STAR_LOAD_SQL).df()))
     assert once == want
+    from tunestar.plans import quality
+    assert_same(spark.read.parquet(os.path.join(db, "_constraint_report")), duck(small),
+                quality.WAREHOUSE_CONSTRAINT_REPORT_SQL)
     twice = _counts(pipelines.warehouse_load(spark, db, log_events(spark, small), song_records(spark, small)))
     assert twice == {k: 2 * v for k, v in want.items()}
     ids = [r[0] for r in pipelines.warehouse_table(spark, db, "songplays").select("songplay_id").collect()]

@@ -44,10 +44,11 @@ def project_rename(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame
                        for new, src in mapping.items()])
 
 
-def project_by_position(df: DataFrame, positions: list[int], names: list[str]) -> DataFrame:
-    """Select fields by position and name them."""
+def project_by_position(df: DataFrame, positions: list[int], names: list[str],
+                        keep: list[str] | None = None) -> DataFrame:
+    """Select fields by position and name them, followed by the ``keep`` columns."""
     cols = df.columns
-    return df.select(*[F.col(cols[p]).alias(n) for p, n in zip(positions, names)])
+    return df.select(*[F.col(cols[p]).alias(n) for p, n in zip(positions, names)], *(keep or []))
 
 
 def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
