@@ -180,3 +180,17 @@ def test_user_rules_differ_as_designed(spark, edge_case):
     keyed = {r["user_id"]: tuple(r) for r in star.users_keyed_from(events).collect()}
     assert keyed[2] == (2, "F", "L", "F", "paid")
     assert star.users_warehouse_from(star.stage_events_from(events)).where("user_id IS NULL").count() == 0
+
+
+def test_results_do_not_depend_on_partition_count(spark, small):
+    from tests.oracle import rows_of
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(rows_of(star.songplays_keyed(spark, small).toPandas()))
+            results.append(rows_of(star.users_keyed(spark, small).toPandas()))
+        assert results[0] == results[2] and results[1] == results[3]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
