@@ -25,6 +25,7 @@ CASES = [
     (reports.catalog_profile, reports.CATALOG_PROFILE_SQL),
     (reports.catalog_join_fanout, reports.CATALOG_JOIN_FANOUT_SQL),
     (reports.catalog_log_overlap, reports.CATALOG_LOG_OVERLAP_SQL),
+    (reports.catalog_coverage_by_day, reports.CATALOG_COVERAGE_BY_DAY_SQL),
     (reports.upgrade_funnel, reports.UPGRADE_FUNNEL_SQL),
     (reports.weekly_retention_cohorts, reports.WEEKLY_RETENTION_COHORTS_SQL),
     (reports.log_lines_key_profile, reports.LOG_LINES_KEY_PROFILE_SQL),

@@ -237,6 +237,27 @@ def catalog_join_fanout(spark: SparkSession, root: str) -> DataFrame:
                       "matched_plays", "multi_match_plays")
 
 
+def catalog_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: plays, plays matching a catalog record exactly, and their share.
+
+    Tracks how complete the catalog is for what people actually play; the
+    catalog is reduced to its distinct match keys, so the join never
+    multiplies plays.
+    """
+    plays = deliveries_once(filter_plays(log_events(spark, root)).select(
+        *DELIVERY_KEY, "ts", "song", "artist", "length"))
+    keys = song_records(spark, root).select("title", "artist_name", "duration").where(
+        F.col("title").isNotNull() & F.col("artist_name").isNotNull() & F.col("duration").isNotNull()
+    ).distinct().withColumn("_hit", F.lit(True))
+    p, k = plays.alias("p"), keys.alias("k")
+    cond = ((F.col("p.song") == F.col("k.title")) & (F.col("p.artist") == F.col("k.artist_name"))
+            & (F.col("p.length") == F.col("k.duration")))
+    joined = p.join(k, cond, "left")
+    daily = joined.groupBy(event_date("p.ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if(F.col("k._hit").isNotNull()).cast("long").alias("matched_plays"))
+    return daily.withColumn("coverage", F.col("matched_plays") / F.col("plays"))
+
+
 def catalog_log_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Keyed catalog songs whose name, duration and title each occur in some play."""
     from ..operators.joins import join_song_artist, semi_join_membership
@@ -463,6 +484,16 @@ SELECT count(*) AS plays, CAST(sum(greatest(k, 1)) AS BIGINT) AS joined_rows,
 FROM p
 """
 
+CATALOG_COVERAGE_BY_DAY_SQL = """
+WITH p AS (SELECT DISTINCT src_file, line_no, ts, song, artist, length FROM log_events WHERE page = 'NextSong'),
+k AS (SELECT DISTINCT title, artist_name, duration FROM song_records)
+SELECT CAST(epoch_ms(p.ts) AS DATE) AS day, count(*) AS plays,
+       count(*) FILTER (WHERE k.title IS NOT NULL) AS matched_plays,
+       count(*) FILTER (WHERE k.title IS NOT NULL) / count(*) AS coverage
+FROM p LEFT JOIN k ON p.song = k.title AND p.artist = k.artist_name AND p.length = k.duration
+GROUP BY 1
+"""
+
 CATALOG_LOG_OVERLAP_SQL = f"""
 WITH s AS ({star.SONGS_KEYED_SQL}), a AS ({star.ARTISTS_KEYED_SQL}),
 p AS (SELECT song, artist, length FROM log_events WHERE page = 'NextSong')
