@@ -45,14 +45,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels.withColumnRenamed("label", "component")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_rounds: int = 500, check_every: int = 5) -> DataFrame:
     """Stationary scores of a weighted directed graph; scores sum to 1.
 
     ``score(v) = (1-d)/N + d * (sum over u->v of score(u) * w(u,v) / out(u)
     + sum over nodes u without out-edges of score(u) / N)``.  Power iteration
     from the uniform vector stops when no score changes by more than ``tol``
-    relative over ``check_every`` rounds.  Returns ``node, score``.
+    relative in one round; the remaining error is then at most about
+    ``tol * damping / (1 - damping)`` relative.  Returns ``node, score``.
     """
     checkpoint_root(nodes.sparkSession)
     nodes = nodes.select("node").distinct().checkpoint()
