@@ -22,7 +22,7 @@ def _skewed_rows(seed: int, n: int = 3000):
     rng = random.Random(seed)
     rows = []
     for i in range(n):
-        user = "hot" if rng.random() < 0.4 else f"u{rng.randrange(30)}"
+        user = "hot" if rng.random() < 0.4 else (None if rng.random() < 0.02 else f"u{rng.randrange(30)}")
         ts = 1764547200000 + rng.randrange(20 * 86400000)
         rows.append((user, ts, rng.randrange(5), rng.choice(["free", "paid"]), rng.random() < 0.3))
     rows += rows[:50]  # identical copies
@@ -75,7 +75,7 @@ def test_number_rows_is_a_permutation_and_repeatable(spark):
     ids = sorted(r[0] for r in a.select("id").collect())
     assert ids == list(range(5, 5 + df.count()))
     b = number_rows(df.repartition(3), df.columns, "id", 5, buckets=7)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert _sorted(a.collect()) == _sorted(b.collect())
 
 
 def test_merges_keep_nulls_and_order(spark):

@@ -21,6 +21,16 @@ def _cols(cols: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Join on ``cols`` treating nulls as equal; the right side's copies are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
 def arrival_buckets(file_col: str = "src_file", line_col: str = "line_no",
                     landed_col: str = "landed_at") -> list[Column]:
     """Buckets for arrival order: the landing time, the file and a block of its lines."""
@@ -50,7 +60,7 @@ def assign_sequence(df: DataFrame, order: list[str | Column], buckets: list[Colu
     if small_buckets:
         offsets = F.broadcast(offsets)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (numbered.join(offsets, names)
+    return (_join_on(numbered, offsets, names, "inner")
             .withColumn(id_col, (start_col + F.col("_offset") + F.col("_local") - 1).cast("long"))
             .drop(*names, "_offset", "_local"))
 
@@ -85,7 +95,7 @@ def previous_in_order(df: DataFrame, key: list[str], order: list[str | Column],
         F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*ordered)).alias("_last"))
     by_bucket = Window.partitionBy(*[F.col(k) for k in key]).orderBy("_bucket")
     carry = last.select(*key, "_bucket", F.lag("_last").over(by_bucket).alias("_carry"))
-    joined = staged.join(carry, key + ["_bucket"], "left")
+    joined = _join_on(staged, carry, key + ["_bucket"], "left")
     first = F.col("_pos") == 1
     out = joined.withColumn("has_prev", ~first | F.col("_carry").isNotNull())
     for v in values:
@@ -110,7 +120,7 @@ def running_count_of_starts(df: DataFrame, key: list[str], order: list[str | Col
     before = (Window.partitionBy(*[F.col(k) for k in key]).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*key, "_bucket", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_base"))
-    return (staged.join(offsets, key + ["_bucket"])
+    return (_join_on(staged, offsets, key + ["_bucket"], "inner")
             .withColumn(out_col, F.col("_base") + F.col("_run"))
             .drop("_bucket", "_run", "_base"))
 
