@@ -65,8 +65,8 @@ def plan_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     drawn = F.expr(f"""
         aggregate(blocks, named_struct('due', 0D, 'copies', cast(array() as array<int>)),
             (a, b) -> transform(
-                array(cast(coalesce(least({MAX_COPIES}, greatest(0, round((a.due + b.size * target / source_size) / b.size))), 0) as int)),
-                n -> named_struct('due', a.due + coalesce(b.size * target / source_size, 0D) - n * b.size, 'copies', concat(a.copies, array(n))))[0]
+                array(cast(coalesce(least({MAX_COPIES}, greatest(0, round(try_divide(a.due + try_divide(b.size * target, source_size), b.size)))), 0) as int)),
+                n -> named_struct('due', a.due + coalesce(try_divide(b.size * target, source_size), 0D) - n * b.size, 'copies', concat(a.copies, array(n))))[0]
         ).copies""")
     copies = lists.select("source", "source_size", "target", F.explode(F.arrays_zip("blocks", drawn.alias("copies"))).alias("b")).select(
         _block(F.col("source"), -F.col("b.blocks.order"), F.col("b.blocks.bucket")).alias("block"), "source_size", "target", F.col("b.copies").alias("copies"))
