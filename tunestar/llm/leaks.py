@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from .tables import join_small, new_work_dir, stored
 
 NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
+#: Everything but letters, digits and placeholders, as plain ranges, which match much faster than Unicode classes.
+SEPARATORS = r"[\x00\x04-/:-@\[-`{-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u00D7\u00F7\u2000-\u206F\u3000-\u3004\u3008-\u3020\uFF01-\uFF0F]+"
 UNITS = ("km m cm mm mi miles ft feet inch inches kg g mg lb lbs pounds oz l ml litres liters gallons s sec seconds min minutes "
          "h hours days weeks months years usd eur gbp dollars euros cents percent degrees mph kmh")
 
 
+#: Texts are searched at every so many words: a shared run that is longer than a window by as much is always met.
+STRIDE = 4
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
                item_text_column: str = "text", window: int = 8, min_coverage: float = 0.5, min_consistent: float = 0.8) -> DataFrame:
     """Documents that contain a benchmark item: one row per document id and item.
@@ -26,8 +32,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     ``coverage`` is the share of the item's template windows found in the text,
     ``consistent`` the share of its placeholders that are filled consistently
     (1 without any), and ``changed`` tells whether a filled value differs from the
-    benchmark's. Items of fewer than ``window`` words are too short to tell and
-    match nothing, as do null and empty texts. Rows without an id are left out.
+    benchmark's. A text must share a run of ``window + STRIDE - 1`` template words
+    with an item, so shorter items match nothing, as do null and empty texts. Rows
+    without an id are left out.
     """
     folder = new_work_dir(docs, "leaks")
     items = stored(benchmark.where(F.col(item_text_column).isNotNull()).dropDuplicates([item_column, item_text_column])
@@ -40,9 +47,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     keys = stored(spots.select("key").distinct(), folder, "keys")
 
     texts = docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    found = (texts.select(F.xxhash64("text").alias("body"), _tokens(_template(F.col("text"))).alias("template"))
-             .select("body", F.posexplode(_windows("template", window)).alias("place", "key")))
-    hits = stored(join_small(found, keys, "key", "inner").groupBy("body", "key").agg(F.min("place").alias("place")), folder, "hits")
+    def found_in(some: DataFrame, stride: int) -> DataFrame:
+        windows = F.posexplode(_windows("template", window, stride)).alias("place", "key")
+        templates = some.select(F.xxhash64("text").alias("body"), _tokens(_template(F.col("text"))).alias("template"))
+        return join_small(templates.select("body", windows), keys, "key", "inner")
+
+    suspects = stored(found_in(texts, STRIDE).select("body").distinct(), folder, "suspects")
+    suspected = join_small(texts.select("text", F.xxhash64("text").alias("body")), suspects, "body", "left_semi").dropDuplicates(["body"])
+    hits = stored(found_in(suspected, 1).groupBy("body", "key").agg(F.min("place").alias("place")), folder, "hits")
     matches = hits.join(spots, "key")
     covered = (matches.groupBy("body", "item", "version").agg(F.countDistinct("key").alias("n")).join(totals, ["item", "version"])
                .withColumn("coverage", F.col("n") / F.col("windows")).where(F.col("coverage") >= min_coverage))
@@ -77,18 +89,18 @@ def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, id_column: str
 
 def _template(text: Column) -> Column:
     """The text with placeholders; each stands in for exactly one word, or for part of one."""
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{L}+", NAME)
+    text = F.regexp_replace(text, r" (?<=[\p{Ll},;] )\p{Lu}\p{L}+", f" {NAME}")
     text = F.regexp_replace(text, r"[0-9]+", NUMBER)
     units = "|".join(UNITS.split())
     return F.lower(F.regexp_replace(text, rf"{NUMBER}( ?)(?i:{units})(?![\p{{L}}\p{{N}}])", f"{NUMBER}$1{UNIT}"))
 
 
 def _tokens(text: Column) -> Column:
-    return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{NUMBER}{UNIT}{NAME}]+"), "")
+    return F.array_remove(F.split(text, SEPARATORS), "")
 
 
-def _windows(tokens: str, size: int) -> Column:
-    """Hashes of all runs of ``size`` template words."""
+def _windows(tokens: str, size: int, stride: int = 1) -> Column:
+    """Hashes of the runs of ``size`` template words that start at every ``stride`` words."""
     count = F.size(tokens) - size
-    starts = F.when(count >= 0, F.sequence(F.lit(1), count + 1))
+    starts = F.when(count >= 0, F.sequence(F.lit(1), count + 1, F.lit(stride)))
     return F.transform(starts, lambda k: F.xxhash64(F.slice(F.col(tokens), k, F.lit(size))))
