@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -41,9 +41,9 @@ def parse_decimal(c: str | Column, kind: str = "double") -> Column:
 
 
 def parse_finite_float(c: str | Column) -> Column:
-    """Text to a 32-bit float, null when blank, junk, NaN or infinite."""
+    """Text in decimal notation to a 32-bit float, null when blank, junk, NaN or infinite."""
     c = _col(c)
-    value = c.try_cast("float")
+    value = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("float"))
     return F.when(value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")).cast("float")), value)
 
 

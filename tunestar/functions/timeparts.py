@@ -59,4 +59,4 @@ def iso_week_start(d: str | Column) -> Column:
 
 def file_date(path: str | Column) -> Column:
     """The YYYY-MM-DD date written in a file name, or null."""
-    return F.to_date(F.regexp_extract(_col(path), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(_col(path), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")

@@ -41,8 +41,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         changed = jumped.join(old, "node").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
@@ -78,5 +78,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         delta = nxt.join(prev, "node").agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score"))).first()[0]
         scores = nxt
         if delta is None or delta < tol:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"scores did not settle in {max_rounds} rounds")
