@@ -53,6 +53,19 @@ def user_id_int(c: str | Column) -> Column:
     return F.when(c.rlike(DIGITS_TEXT), c.try_cast("int"))
 
 
+def one_json_value(c: str | Column) -> Column:
+    """True for text that is exactly one JSON value.
+
+    JSON readers stop after the first value and ignore what follows.  Text
+    that also parses as the only item of an array and as a field's value holds
+    nothing else.  Objects that repeat a key are ambiguous and do not count.
+    """
+    c = _col(c)
+    item = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}")))
+    return item.isNotNull() & field.isNotNull()
+
+
 def registration_text(c: str | Column) -> Column:
     """A sign-up time in epoch milliseconds (a double) written as text with '.0'.
 

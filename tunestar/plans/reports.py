@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.casting import one_json_value
 from ..functions.timeparts import epoch_ms_to_timestamp, event_date, file_date, iso_week_start
 from ..operators.ordering import previous_in_order
 from ..operators.relational import DELIVERY_KEY, deliveries_once, filter_plays, known_user
@@ -302,10 +303,13 @@ def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_lines_key_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Key sets of raw JSON lines and how often each occurs (schema drift check)."""
+    """Key sets of raw JSON lines and how often each occurs (schema drift check).
+
+    Lines that are not exactly one JSON object share a null key set.
+    """
     lines = log_lines(spark, root)
     keys = F.expr("json_object_keys(line)")
-    key_set = F.when(keys.isNotNull(), F.array_join(F.array_sort(F.array_distinct(keys)), ","))
+    key_set = F.when(keys.isNotNull() & one_json_value("line"), F.array_join(F.array_sort(F.array_distinct(keys)), ","))
     return lines.groupBy(key_set.alias("key_set")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("src_file").alias("files"),
         F.min("landed_at").alias("first_landed"))
