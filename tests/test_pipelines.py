@@ -65,8 +65,14 @@ def test_warehouse_blocks_on_null_required(spark, small, scratch):
     events = log_events(spark, small)
     with pytest.raises(pipelines.LoadRejected):
         pipelines.warehouse_load(spark, db, events, songs)
-    assert pipelines.warehouse_table(spark, db, "songs").count() == 0
-    assert pipelines.warehouse_table(spark, db, "songplays").count() == 0
+    for name in pipelines.WAREHOUSE_TABLES:
+        assert pipelines.warehouse_table(spark, db, name).count() == 0
+    # the same load with whole songs then succeeds, as if the first had never been tried
+    want = _counts(spark.createDataFrame(duck(small).execute(pipelines.WAREHOUSE_STAR_LOAD_SQL).df()))
+    assert _counts(pipelines.warehouse_load(spark, db, events, song_records(spark, small))) == want
+    nulls = {(r["table_name"], r["column_name"]): r["null_count"]
+             for r in spark.read.parquet(os.path.join(db, "_null_report")).collect()}
+    assert nulls["songs", "duration"] == pipelines.warehouse_table(spark, db, "songs").where("duration is null").count()
 
 
 def test_keyed_load_and_rerun(spark, odd, scratch):
