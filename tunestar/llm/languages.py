@@ -22,6 +22,7 @@ from .tables import held_out, join_small, new_work_dir, stored, text_batches
 
 DICTIONARY_BYTES = 64 * 1024
 SAMPLE_DOCUMENTS = 400
+PLACES = 1 << 31
 CHUNK_BYTES = 8192
 CLOSE_MARGIN = 0.03
 UNDETERMINED = "und"
@@ -31,16 +32,18 @@ def language_dictionaries(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, si
     """A dictionary per language, the most common first, from at most ``documents`` labelled texts each, held-out ones never.
 
     The texts share the ``size`` bytes of a dictionary equally; a hash of the id picks them.
+    Rows are first thinned to about twice the number wanted of each language, so
+    that ranking them costs the same for a corpus of any size.
     """
     folder = new_work_dir(docs, "languages")
-    labelled = docs.where(~held_out() & F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
-    bucket = F.pmod("place", F.lit(1024))
-    narrowed = labelled.withColumn("rank", F.row_number().over(Window.partitionBy("lang", bucket).orderBy("place", "doc_id"))).where(F.col("rank") <= documents)
+    labelled = docs.where(~held_out() & F.col("lang").isNotNull()).select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(PLACES)).alias("place"))
+    counts = stored(labelled.groupBy("lang").agg(F.count("*").alias("n")), folder, "counts")
+    narrowed = join_small(labelled, counts, "lang", "inner").where(F.col("place") * F.col("n") < 2.0 * documents * PLACES).select("doc_id", "lang", "place").distinct()
     chosen = stored(narrowed.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id")))
-                    .where(F.col("rank") <= documents).select("doc_id", "lang").distinct(), folder, "sample")
+                    .where(F.col("rank") <= documents).select("doc_id", "lang"), folder, "sample")
     share = max(64, size // documents)
     rows = join_small(docs.where("text is not null").select("doc_id", "lang", "text"), chosen, ["doc_id", "lang"], "inner")
-    samples: dict[str, list[bytes]] = {row.lang: [] for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").toLocalIterator()}
+    samples: dict[str, list[bytes]] = {row.lang: [] for row in counts.orderBy(F.desc("n"), "lang").toLocalIterator()}
     for row in rows.select("lang", "doc_id", F.substring(_letters(F.col("text")), 1, 8 * share).alias("text")).orderBy("lang", "doc_id").toLocalIterator():
         samples[row.lang].append(row.text.encode())
     return {lang: b" ".join(text[: max(share, size // len(texts))] for text in texts)[-size:] for lang, texts in samples.items() if texts}
