@@ -3,12 +3,15 @@ no single-partition window over fact rows, partition pruning on written data."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from tunestar.plans import reports, serving, star
+from tunestar.sources.tables import event_csv, log_events, song_records
+
+
+def _songs_by_user(spark, root):
+    return serving.songs_info_by_user_from(serving.extract_rows(event_csv(spark, root)), serving.CSV_ORDER)
 
 
 def _plan(df) -> str:
@@ -16,7 +19,7 @@ def _plan(df) -> str:
 
 
 def test_play_filter_and_columns_reach_the_scan(spark, small):
-    plan = _plan(star.songplays_lake(spark, small))
+    plan = _plan(star.songplays_lake_from(log_events(spark, small), song_records(spark, small)))
     assert "EqualTo(page,NextSong)" in plan
     scan = [line for line in plan.splitlines() if "log_events.parquet" in line][0]
     for unused in ("registration", "method", "status", "auth", "itemInSession"):
@@ -24,7 +27,7 @@ def test_play_filter_and_columns_reach_the_scan(spark, small):
 
 
 @pytest.mark.parametrize("query", [star.songplays_keyed, star.songplays_warehouse, star.users_keyed,
-                                   reports.user_level_history, reports.top_songs, serving.songs_info_by_user])
+                                   reports.user_level_history, reports.top_songs, _songs_by_user])
 def test_no_python_and_no_single_partition_fact_window(spark, small, query):
     df = query(spark, small)
     df.collect()
@@ -38,10 +41,8 @@ def test_no_python_and_no_single_partition_fact_window(spark, small, query):
             assert "_bucket" in child and ("_n" in child or "max(_local" in child), child
 
 
-def test_partition_pruning_on_written_facts(spark, small, scratch):
-    path = os.path.join(scratch, "songplays.parquet")
-    star.songplays_lake(spark, small).write.partitionBy("year", "month").parquet(path)
-    df = spark.read.parquet(path).where((F.col("year") == 2026) & (F.col("month") == 1))
+def test_partition_pruning_on_written_facts(spark, small):
+    df = star.songplays_lake(spark, small).where((F.col("year") == 2026) & (F.col("month") == 1))
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
     assert df.count() > 0

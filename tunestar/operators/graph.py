@@ -46,7 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_rounds: int = 500, check_every: int = 5) -> DataFrame:
+             max_rounds: int = 500) -> DataFrame:
     """Stationary scores of a weighted directed graph; scores sum to 1.
 
     ``score(v) = (1-d)/N + d * (sum over u->v of score(u) * w(u,v) / out(u)
@@ -64,19 +64,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     sinks = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
     scores = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
     base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         flow = shares.join(scores.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("score")).alias("_in"))
         spill = scores.join(sinks, "node").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        nxt = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + spill / F.lit(n))).alias("score"))
-        if round_no % check_every:
-            scores = nxt
-            continue
-        nxt = nxt.checkpoint()
-        prev = scores.withColumnRenamed("score", "_prev")
-        delta = nxt.join(prev, "node").agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score"))).first()[0]
-        scores = nxt
+        step = scores.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", F.col("score").alias("_prev"),
+            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + spill / F.lit(n))).alias("score")).checkpoint()
+        delta = step.agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score"))).first()[0]
+        scores = step.select("node", "score")
         if delta is None or delta < tol:
             return scores
     raise RuntimeError(f"scores did not settle in {max_rounds} rounds")

@@ -1,7 +1,8 @@
-"""Filters, projections, de-duplication and simple counts."""
+"""Filters, projections, de-duplication and unions."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -38,12 +39,6 @@ def filter_non_empty(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col) != "")
 
 
-def project_rename(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
-    """Select columns under new names: ``{new_name: source column or expression}``."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(new)
-                       for new, src in mapping.items()])
-
-
 def project_by_position(df: DataFrame, positions: list[int], names: list[str],
                         keep: list[str] | None = None) -> DataFrame:
     """Select fields by position and name them, followed by the ``keep`` columns."""
@@ -51,28 +46,6 @@ def project_by_position(df: DataFrame, positions: list[int], names: list[str],
     return df.select(*[F.col(cols[p]).alias(n) for p, n in zip(positions, names)], *(keep or []))
 
 
-def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Whole-row DISTINCT over ``cols`` (all columns by default); nulls compare equal."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
-    """A one-row count."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def count_by(df: DataFrame, col: str, name: str = "count") -> DataFrame:
-    """Rows per value of ``col``."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
-
-
-def union_all(frames: list[DataFrame], by_name: bool = True) -> DataFrame:
-    """Concatenate frames, keeping duplicates."""
-    if by_name:
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return reduce(lambda a, b: a.union(b), frames)
-
-
-def limit_rows(df: DataFrame, n: int, order: list[str | Column]) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a top-k, planned as TakeOrderedAndProject)."""
-    return df.orderBy(*order).limit(n)
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates."""
+    return reduce(DataFrame.unionByName, frames)

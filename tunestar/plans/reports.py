@@ -8,6 +8,8 @@ shuffle carries only those.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -319,10 +321,15 @@ def log_lines_key_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_song_listeners(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct listeners per song by HyperLogLog++ (relative error about ``rsd``)."""
+    """Distinct listeners per song by HyperLogLog sketches (relative error about ``rsd``).
+
+    A sketch starts as a short list and grows with its listeners, so the many
+    songs with few listeners take little memory and shuffle.
+    """
+    bits = min(21, max(4, ceil(2 * log2(1.04 / rsd))))
     plays = filter_plays(log_events(spark, root)).where(known_user()).select("song", "artist", "userId")
     return plays.groupBy("song", "artist").agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("listeners"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", bits)).cast("double").alias("listeners"))
 
 
 def approx_daily_listeners(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

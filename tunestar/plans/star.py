@@ -24,6 +24,8 @@ from ..operators.joins import first_match_lookup, join_inner_catalog, join_left_
 from ..operators.merge import first_per_key
 from ..operators.ordering import arrival_buckets, assign_sequence, number_rows
 from ..operators.relational import ARRIVAL_ORDER, filter_not_null, filter_plays
+from ..session import join_path, work_dir
+from ..sources.sinks import write_parquet_partitioned
 from ..sources.tables import log_events, song_records
 
 SONG_ORDER = ["src_file", "line_no"]
@@ -304,9 +306,16 @@ def users_keyed(spark: SparkSession, root: str) -> DataFrame:
     return users_keyed_from(log_events(spark, root))
 
 
+def stored_by_month(df: DataFrame, name: str) -> DataFrame:
+    """Store a lake table partitioned by year and month, and return what reads back."""
+    path = join_path(work_dir(df.sparkSession, name), name)
+    write_parquet_partitioned(df, path, ["year", "month"])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def time_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Time dimension, lake rule (weekday name)."""
-    return time_lake_from(log_events(spark, root))
+    """Time dimension, lake rule (weekday name), stored by year and month."""
+    return stored_by_month(time_lake_from(log_events(spark, root)), "time")
 
 
 def time_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -320,8 +329,8 @@ def time_keyed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songplays_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Fact table, lake rule."""
-    return songplays_lake_from(log_events(spark, root), song_records(spark, root))
+    """Fact table, lake rule, stored by year and month."""
+    return stored_by_month(songplays_lake_from(log_events(spark, root), song_records(spark, root)), "songplays")
 
 
 def songplays_warehouse(spark: SparkSession, root: str) -> DataFrame:
