@@ -198,6 +198,20 @@ def test_main_text(spark):
     found = {r.page_id: r.text for r in webpages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1] == "Head\nOne & two three\nFour five" and found[2] == "One & two three\nFour five"
     assert found[3] == "Plain text." and found[4] == found[5] == ""
+    assert found[6] == "no markup"
+
+
+def test_main_text_without_known_names(spark):
+    """A notice goes because pages repeat it, beside and inside the text; copies of a page keep theirs."""
+    notice = "<div class=zz>We value you.</div>"
+    rows = [(k, f"{notice}<div class=b><p>Read on.</p><p>{prose(k, 20)}</p></div>") for k in range(6)]
+    rows += [(k, f"{notice * (k % 2)}<section><p>{prose(k, 20)}</p></section><div class=post-date>May {k}</div>") for k in range(6, 12)]
+    rows += [(k, f"<h2>Copy</h2><nav>{k}</nav>") for k in range(12, 20)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("http://a.example/"))
+    found = {r.page_id: r.text for r in webpages.extract_main_text(pages).collect()}
+    assert [found[k] for k in range(6)] == [prose(k, 20) for k in range(6)]
+    assert [found[k] for k in range(6, 12)] == [f"{prose(k, 20)}\nMay {k}" for k in range(6, 12)]
+    assert {found[k] for k in range(12, 20)} == {"Copy"}
 
 
 def test_preferences(spark):

@@ -5,8 +5,9 @@ of text slots, named by the elements around them. Streams of the same site are
 aligned one after the other: slots that follow each other with the same name
 become one repeated slot, and slots that only some pages have become optional.
 The result is a union-free regular expression, the site's wrapper, with the
-amount of text and links seen in every slot. It tells which slots hold the main
-text on all pages of the site.
+amount of text and links seen in every slot, and the texts that recur there. Text
+that a slot repeats on different pages belongs to the template; what remains on
+a page is its main text, menus and other asides excepted.
 
 Wrappers are merged within each task first and then across tasks, so a site may
 hold any share of all pages.
@@ -18,6 +19,8 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -42,6 +45,13 @@ ASIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs com
                   "navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar social sponsored subscribe widget".split())
 MAIN = set("article main".split())
 MAIN_NAMES = set("article content entry main post story".split())
+#: Text is part of the template if so many different pages have it, and this share of all pages with its slot.
+TEMPLATE_PAGES = 3
+TEMPLATE_SHARE = 0.5
+#: Texts counted in a slot. A text that makes up more than this fraction of the slot's blocks is never lost.
+SLOT_TEXTS = 512
+#: A task hands on its wrappers after so many text blocks.
+HELD_BLOCKS = 200_000
 
 
 def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
@@ -98,30 +108,67 @@ def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
     return blocks
 
 
+def text_key(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def page_wrapper(blocks: list[tuple[str, str, int]]) -> list[list]:
-    """A page as a wrapper: ``[slot, pages, characters, linked characters]``, repeated slots merged."""
+    """A page as a wrapper: ``[slot, pages, characters, linked characters, texts]``, repeated slots merged.
+
+    ``texts`` maps the key of each text to its number of pages and to some of those
+    pages. Pages that differ only in their asides are copies and count as one page there.
+    """
     wrapper: list[list] = []
+    page = text_key("\n".join(text for slot, text, _ in blocks if not _marks(slot)[0]))
     for slot, text, linked in blocks:
         if not wrapper or wrapper[-1][0] != slot:
-            wrapper.append([slot, 1, 0, 0])
+            wrapper.append([slot, 1, 0, 0, {}])
         wrapper[-1][2] += len(text)
         wrapper[-1][3] += linked
+        if not _marks(slot)[0]:
+            wrapper[-1][4][text_key(text)] = [1, [page]]
     return wrapper
 
 
+def _add(slot: list, other: list) -> list:
+    """``slot`` with the counts of ``other`` added."""
+    for k in (1, 2, 3):
+        slot[k] += other[k]
+    texts = slot[4]
+    for key, (count, pages) in other[4].items():
+        if key in texts:
+            known = texts[key]
+            known[0] += count
+            if len(known[1]) < TEMPLATE_PAGES:
+                known[1] = sorted({*known[1], *pages})[:TEMPLATE_PAGES]
+        else:
+            texts[key] = [count, pages]
+    if len(texts) > 2 * SLOT_TEXTS:
+        least = sorted((count for count, _ in texts.values()), reverse=True)[SLOT_TEXTS]
+        slot[4] = {key: [count - least, pages] for key, (count, pages) in texts.items() if count > least}
+    return slot
+
+
 def align(first: list[list], second: list[list]) -> list[list]:
-    """Merge two wrappers: equal slots add up, the others become optional."""
+    """Merge ``second`` into ``first``: equal slots add up, the others become optional."""
     if [s[0] for s in first] == [s[0] for s in second]:
-        return [[a[0], *(x + y for x, y in zip(a[1:], b[1:]))] for a, b in zip(first, second)]
+        return [_add(a, b) for a, b in zip(first, second)]
     merged: list[list] = []
     for step, a, b, c, d in SequenceMatcher(None, [s[0] for s in first], [s[0] for s in second], autojunk=False).get_opcodes():
         if step == "equal":
             merged += align(first[a:b], second[c:d])
         else:
-            merged += first[a:b] + [s for s in second[c:d] if s[0] not in {t[0] for t in first[a:b]}]
+            known = {s[0]: s for s in first[a:b]}
+            merged += first[a:b]
+            for slot in second[c:d]:
+                if slot[0] in known:
+                    _add(known[slot[0]], slot)
+                else:
+                    merged.append(slot)
     return merged
 
 
+@lru_cache(100_000)
 def _marks(slot: str) -> tuple[bool, bool]:
     """Whether a slot lies in an aside, and whether it lies in the main part."""
     aside = main = False
@@ -132,15 +179,29 @@ def _marks(slot: str) -> tuple[bool, bool]:
     return aside, main
 
 
-def main_slots(wrapper: list[list]) -> set[str]:
-    """Slots of a site that hold main text.
+def site_template(wrapper: list[list]) -> list[list]:
+    """What pages need of a wrapper: ``[slot, mostly links, keys of template texts]``."""
+    slots: dict[str, list] = {}
+    for slot, pages, chars, linked, texts in wrapper:
+        seen = slots.setdefault(slot, [0, 0, set()])
+        seen[0] += chars
+        seen[1] += linked
+        seen[2] |= {key for key, (count, on) in texts.items() if len(on) >= TEMPLATE_PAGES and count >= TEMPLATE_SHARE * pages}
+    return [[slot, 2 * linked > chars, sorted(keys)] for slot, (chars, linked, keys) in slots.items()]
+
 
-    Where the site marks its main part, all slots in it count, asides excepted. Otherwise
-    those count whose text is not mostly links.
+def main_blocks(blocks: list[tuple[str, str, int]], template: dict[str, tuple[bool, set[str]]]) -> list[str]:
+    """The main text of one page, given its site's template by slot.
+
+    Asides and template texts are left out; a page that has nothing else keeps the
+    latter. The part that the page marks as main is taken if it holds at least half of
+    the text, otherwise everything that does not lie in slots of links.
     """
-    marks = {slot: _marks(slot) for slot, *_ in wrapper}
-    marked = {slot for slot, (aside, main) in marks.items() if main and not aside}
-    return marked or {slot for slot, _, chars, linked in wrapper if not marks[slot][0] and 2 * linked <= chars}
+    own = [(slot, text) for slot, text, _ in blocks if not _marks(slot)[0]]
+    own = [(slot, text) for slot, text in own if not template[slot][1] or text_key(text) not in template[slot][1]] or own
+    marked = [text for slot, text in own if _marks(slot)[1]]
+    plain = [text for slot, text in own if _marks(slot)[1] or not template[slot][0]]
+    return marked if 2 * sum(map(len, marked)) >= sum(map(len, plain)) else plain
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -157,22 +218,34 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     for level, parts in enumerate((64, 1)):
         merged = partial.withColumn("part", F.col("part") % parts).groupBy("site", "part").applyInPandas(_merge, "site string, part int, wrapper string")
         partial = stored(merged, folder, f"wrappers-{level}")
-    rows = join_small(texts, partial.select("site", "wrapper"), "site", "left").select("page_id", "url", "html", "wrapper")
+    templates = stored(partial.select("site", "wrapper").mapInArrow(_templates, "site string, template string"), folder, "templates")
+    rows = join_small(texts, templates, "site", "left").select("page_id", "url", "html", "template")
     return rows.mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One wrapper per site and task."""
+    """One wrapper per site and task, or several where a task's wrappers grow large."""
     from pyspark import TaskContext
 
+    part = TaskContext.get().partitionId()
     wrappers: dict[str, list[list]] = {}
+
+    def learned() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array([part] * len(wrappers), pa.int32()),
+                                           pa.array([json.dumps(w) for w in wrappers.values()], pa.string())], ["site", "part", "wrapper"])
+
+    added = 0
     for batch in batches:
         for site, html in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist()):
-            found = page_wrapper(read_blocks(html))
+            blocks = read_blocks(html)
+            found = page_wrapper(blocks)
             wrappers[site] = align(wrappers[site], found) if site in wrappers else found
-    part = TaskContext.get().partitionId()
-    yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array([part] * len(wrappers), pa.int32()),
-                                      pa.array([json.dumps(w) for w in wrappers.values()], pa.string())], ["site", "part", "wrapper"])
+            added += len(blocks)
+        if added > HELD_BLOCKS:
+            yield learned()
+            wrappers.clear()
+            added = 0
+    yield learned()
 
 
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
@@ -182,12 +255,18 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"site": rows["site"].iloc[:1], "part": rows["part"].iloc[:1], "wrapper": [json.dumps(wrapper)]})
 
 
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        templates = [json.dumps(site_template(json.loads(wrapper))) for wrapper in batch.column("wrapper").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("site"), pa.array(templates, pa.string())], ["site", "template"])
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, set[str]] = {}
     for batch in batches:
+        known: dict[str, dict[str, tuple[bool, set[str]]]] = {}
         texts = []
-        for html, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist()):
-            if wrapper not in known:
-                known[wrapper] = main_slots(json.loads(wrapper or "[]"))
-            texts.append("\n".join(text for slot, text, _ in read_blocks(html) if slot in known[wrapper]))
+        for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
+            if template not in known:
+                known[template] = {slot: (links, set(keys)) for slot, links, keys in json.loads(template)}
+            texts.append("\n".join(main_blocks(read_blocks(html), known[template])))
         yield pa.RecordBatch.from_arrays([batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
