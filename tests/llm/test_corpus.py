@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import itertools
 import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +95,27 @@ def test_compression_limits():
     assert not quality.compression(b"all work and no play " * 400)[2]
 
 
+@pytest.mark.parametrize("size", [300, 700, 1500, 3000, 9000, 60000])
+def test_random_text_is_incompressible(size):
+    """Made-up noise: base64 lines and random words go, also at the end of a text."""
+    rng = random.Random(size)
+    lines = base64.encodebytes(rng.randbytes(size))[:size]
+    words = " ".join("".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(3, 10))) for _ in range(size // 7)).encode()
+    assert not quality.compression(lines)[2] and not quality.compression(words)[2]
+    assert quality.compression(prose(7, 3000).encode()[:size])[2]
+
+
+def test_last_part_of_a_text_is_measured():
+    noise = base64.encodebytes(random.Random(2).randbytes(4000))[:4000]
+    assert quality.compression(prose(7, 3000).encode()[:4096] + noise)[1] == 0.5
+
+
+def test_chinese_prose_is_kept():
+    text = ("鉴于对人类家庭所有成员的固有尊严及其平等的和不移的权利的承认,乃是世界自由、正义与和平的基础,鉴于对人权的无视和侮蔑已发展为野蛮暴行,"
+            "这些暴行玷污了人类的良心,而一个人人享有言论和信仰自由并免予恐惧和匮乏的世界的来临,已被宣布为普通人民的最高愿望。")
+    assert quality.compression(text.encode())[2]
+
+
 def test_boilerplate_lines(spark):
     """A footer on every page goes, but the first page keeps it; other sites and blank lines are untouched."""
     texts = [f"{prose(k, 5)}\n\nfooter" for k in range(20)]

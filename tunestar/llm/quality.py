@@ -3,8 +3,8 @@
 Repetitive text compresses far better than prose, and random text hardly at
 all. How well prose compresses depends on its length, so each length band has
 its own limits on the zstandard ratio (text bytes per compressed byte). Fixed
-chunks are measured as well, which finds repetitive or random stretches that
-the rest of a long document hides.
+chunks are measured as well, the last one up to the end of the text, which finds
+repetitive or random stretches that the rest of a long document hides.
 """
 
 from __future__ import annotations
@@ -19,10 +19,15 @@ from pyspark.sql import DataFrame
 from .tables import text_batches
 from .words import IS_SPACE, word_hashes, windows
 
-#: From so many bytes on: lowest and highest ratio of acceptable text.
-DOCUMENT_LIMITS = [(0, 0.0, 3.0), (256, 1.05, 3.0), (1024, 1.2, 3.5), (4096, 1.25, 4.0), (16384, 1.3, 4.5)]
+#: From so many bytes on: lowest ratio of acceptable text, the same for text outside ASCII, and highest ratio.
+#: The lowest ratios lie between those of prose and those of base64 lines and random words. Scripts of many
+#: characters, as Chinese, compress no better than random ASCII, so they have limits of their own.
+DOCUMENT_LIMITS = [(0, 0.0, 0.0, 3.0), (256, 1.19, 1.0, 3.0), (384, 1.25, 1.0, 3.0), (512, 1.32, 1.05, 3.0), (1024, 1.45, 1.2, 3.5),
+                   (2048, 1.6, 1.2, 3.5), (4096, 1.8, 1.25, 4.0), (16384, 1.8, 1.3, 4.5)]
+#: Share of bytes outside ASCII from which on the second limit holds.
+OTHER_SCRIPT = 0.1
 CHUNK_BYTES = 4096
-CHUNK_LIMITS = (1.2, 5.0)
+CHUNK_LIMITS = (1.8, 1.2, 5.0)
 MAX_BAD_CHUNKS = 0.2
 
 SYMBOLS = list(b"#*$%&|<>")
@@ -106,9 +111,15 @@ def compression(text: bytes) -> tuple[float, float, bool]:
     if not text:
         return 0.0, 0.0, True
     pack = zstandard.ZstdCompressor(level=3)
-    ratio = len(text) / len(pack.compress(text))
-    low, high = next((low, high) for start, low, high in reversed(DOCUMENT_LIMITS) if len(text) >= start)
-    chunks = [text[k : k + CHUNK_BYTES] for k in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    ratios = [CHUNK_BYTES / len(pack.compress(chunk)) for chunk in chunks]
-    bad = sum(not CHUNK_LIMITS[0] <= r <= CHUNK_LIMITS[1] for r in ratios) / max(1, len(ratios))
-    return ratio, bad, low <= ratio <= high and bad <= MAX_BAD_CHUNKS
+
+    def measured(part: bytes, low: float, low_other: float, high: float) -> tuple[float, bool]:
+        ratio = len(part) / len(pack.compress(part))
+        other = np.count_nonzero(np.frombuffer(part, np.int8) < 0) >= OTHER_SCRIPT * len(part)
+        return ratio, (low_other if other else low) <= ratio <= high
+
+    ratio, in_band = measured(text, *next(limits for start, *limits in reversed(DOCUMENT_LIMITS) if len(text) >= start))
+    ends = list(range(CHUNK_BYTES, len(text) + 1, CHUNK_BYTES))
+    if ends and ends[-1] < len(text):
+        ends.append(len(text))
+    bad = sum(not measured(text[end - CHUNK_BYTES : end], *CHUNK_LIMITS)[1] for end in ends) / max(1, len(ends))
+    return ratio, bad, in_band and bad <= MAX_BAD_CHUNKS
