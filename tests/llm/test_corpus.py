@@ -127,6 +127,13 @@ def test_boilerplate_lines(spark):
     assert rows[None, 0] == ("footer", 0) and rows[None, 1] == (None, 0) and rows[None, 2] == ("", 0)
 
 
+def test_rare_boilerplate_lines(spark):
+    """A notice on 2% of a site's pages goes; a line that four pages share by chance stays."""
+    texts = [prose(k, 5) + "\nnotice" * (k % 50 == 0) + "\nThank you." * (k % 100 == 1) for k in range(400)]
+    rows = {r.doc_id: r.text for r in boilerplate.drop_boilerplate_lines(documents(spark, texts)).collect()}
+    assert [k for k in rows if rows[k] != texts[k]] and all(rows[k] == texts[k].replace("\nnotice", "" if k else "\nnotice") for k in rows)
+
+
 def test_leaks_with_other_numbers(spark):
     """The second document asks the same with other numbers; the third fills one number inconsistently."""
     item = "a train leaves the old station at 12 and drives 80 km before noon while a second train at 12 drives only 30 km further"

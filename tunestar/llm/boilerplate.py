@@ -16,7 +16,7 @@ from .tables import join_small, new_work_dir, stored, unused_name
 
 
 def drop_boilerplate_lines(docs: DataFrame, site_column: str = "source", id_column: str = "doc_id", text_column: str = "text",
-                           max_share: float = 0.1, min_pages: int = 5, count_column: str | None = None) -> DataFrame:
+                           max_share: float = 0.01, min_pages: int = 5, count_column: str | None = None) -> DataFrame:
     """Drop each line found on more than ``max_share`` and at least ``min_pages`` of its site's pages.
 
     The page with the site's smallest id keeps the line, so that content which a
