@@ -146,6 +146,32 @@ def test_leaks_with_other_numbers(spark):
     assert sorted(r.doc_id for r in leaks.drop_leaking_documents(docs, bench).collect() if r.doc_id != 2) == [3, 4, 5, 6]
 
 
+def leaking(spark, texts, items):
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.changed for r in leaks.find_leaks(documents(spark, texts), bench).collect()}
+
+
+def test_short_leaks_at_every_offset(spark):
+    """Items of 8 and of 4 words; a bare number is no question to ask with other numbers."""
+    items = ["which of the old rivers flows northwards today", "who wrote old poems", "42"]
+    texts = [f"{prose(k, 20 + k)} {items[k % 2]} {prose(k + 9, 9)}" for k in range(8)] + ["it was 43", "it was 42"]
+    assert leaking(spark, texts, items) == {(k, k % 2): False for k in range(8)} | {(9, 2): False}
+
+
+def test_leaks_with_other_names_and_decimals(spark):
+    item = ("Alice buys 48 apples and 12 pears at the market for her school party. Each apple costs 3 coins and each pear costs 5. "
+            "How many coins does she pay in all for the fruit?")
+    other = item.replace("Alice", "Zoe").replace("48", "1,250").replace("12", "35.50").replace(" 3 ", " 2.75 ")
+    assert leaking(spark, [other, item.lower(), f"Well, {item}"], [item]) == {(0, 0): True, (1, 0): False, (2, 0): False}
+
+
+def test_leak_after_a_passage_with_the_same_template(spark):
+    item = "a train leaves the old station at 12 and drives 80 km before noon while a second train at 12 drives only 30 km further"
+    broken = item.replace("at 12 and", "at 3 and").replace("80", "2").replace("at 12 drives", "at 5 drives").replace("30", "80")
+    inserted = item.replace("before noon", "well before noon")
+    assert leaking(spark, [f"{broken} {item}", f"{broken} {inserted}", broken], [item]) == {(0, 0): False, (1, 0): False}
+
+
 def test_mix_meets_targets(spark, odd):
     docs = load_table(spark, odd, "documents")
     rows = mixing.mixed_sizes(docs).join(docs.select("doc_id", "source").distinct(), "doc_id").toPandas()
