@@ -9,11 +9,12 @@ import random
 import re
 import string
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tunestar.llm import boilerplate, languages, leaks, mixing, preferences, private, quality, queries, similar, toxicity, webpages
+from tunestar.llm import boilerplate, languages, leaks, mixing, preferences, private, quality, queries, segments, similar, toxicity, webpages
 from tunestar.sources.tables import load_table
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -63,6 +64,13 @@ def test_components_match_all_pairs(spark, size, percent):
     assert sorted(map(tuple, found.collect())) == brute_components(texts, size, percent)
 
 
+def test_short_sets_with_empty_segments_share_a_key():
+    rng = np.random.default_rng(1)
+    for _ in range(5000):
+        larger = rng.integers(0, 1 << 63, 10, dtype=np.uint64)
+        assert np.isin(segments.signatures(larger[:8], 80), segments.signatures(larger, 80)).any()
+
+
 def test_one_document_of_each_group_stays(spark):
     base = prose(1, 80)
     docs = documents(spark, [base, base, edited(base, 1, 3), prose(2, 80), None, ""])

@@ -7,7 +7,8 @@ segment, and some segment must be (nearly) the same in both sets:
 
 * Short sets use ``(k + 1) / 2`` segments.  In one of them the two sets differ
   by at most one element, so each segment is indexed together with its
-  one-deletion neighbourhood.  This finds every pair.
+  one-deletion neighbourhood.  Empty segments are indexed too, so this finds
+  every pair.
 * Long sets use ``k + 1`` segments, of which at least one, and about 37 in 100,
   is equal in both sets.  Indexing whole segments costs far fewer rows than
   deletions.  Segments of one or no element are left out, because unrelated
@@ -81,6 +82,7 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
             tag = mix(segment + seed)
             keys.append(mix(sums + tag[starts]))
             keys.append(mix(np.repeat(sums, sizes) - salted + tag))
+            keys.append(mix(mix(np.setdiff1d(np.arange(segments, dtype=np.uint64), segment) + seed)))
         else:
             _, segment, starts, sizes, sums = _segment_sums(elements, band, difference + 1)
             number = segment[starts]
