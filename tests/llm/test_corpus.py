@@ -190,6 +190,17 @@ def test_mix_meets_targets(spark, odd):
     assert mixed.columns == [*docs.columns, "shard"] and {r.shard for r in mixed.select("shard").distinct().collect()} <= set(range(16))
 
 
+def test_blocks_are_dealt_evenly(spark, monkeypatch):
+    """Every shard gets the same number of blocks, and no window is split by shard alone."""
+    plans, store = [], mixing.stored
+    monkeypatch.setattr(mixing, "stored", lambda df, *place: plans.append(df._jdf.queryExecution().toString()) or store(df, *place))
+    docs = documents(spark, [prose(k, 20) for k in range(600)]).withColumn("source", F.col("doc_id").cast("string"))
+    plan = mixing.plan_mix(docs)
+    sizes = [r["count"] for r in plan.select(F.explode("shards").alias("shard")).groupBy("shard").count().collect()]
+    assert len(sizes) == 16 and max(sizes) - min(sizes) <= 1
+    assert not any("windowspecdefinition(shard" in plan for plan in plans)
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 100)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

@@ -6,10 +6,11 @@ Blocks are drawn whole. Walking a source's blocks from long to short documents,
 each draw makes up for the error of the draws before it, so that the words
 taken end within a few short documents of the target.
 
-A splitting tree deals the drawn blocks to the shards: every node sends a random
-half of its blocks to either side. The number of blocks of each source on a side
-then follows the multivariate hypergeometric distribution, the quotas of all
-shards add up exactly, and no block is drawn twice for one quota. Inside a shard
+The drawn blocks are numbered in random order and dealt to the shards in equal
+runs, so every half of the shards gets a random half of the blocks, and so on
+down to single shards. The number of blocks of each source in a shard then follows
+the multivariate hypergeometric distribution, the quotas of all shards add up
+exactly, and no block is drawn twice for one quota. Inside a shard
 documents are put in random order. All random choices are hashes, so a rerun
 gives the same mix.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.ordering import assign_sequence
 from .tables import WORD, join_small, new_work_dir, stored, unused_name
 
 WEIGHTS = (5, 2, 1)
@@ -72,13 +74,11 @@ def plan_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
         _block(F.col("source"), -F.col("b.blocks.order"), F.col("b.blocks.bucket")).alias("block"), "source_size", "target", F.col("b.copies").alias("copies"))
     copies = stored(copies, folder, "copies")
 
-    tickets = copies.where("copies > 0").select("block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).withColumn("shard", F.lit(0))
-    for depth in range((shards - 1).bit_length()):
-        node = Window.partitionBy("shard")
-        place = F.row_number().over(node.orderBy(F.xxhash64(F.lit(seed), F.lit(depth), "block", "copy"), "block", "copy"))
-        right = (place * 2 > F.count("*").over(node)).cast("int")
-        tickets = tickets.select("block", "copy", (F.col("shard") * 2 + right).alias("shard"))
-    dealt = tickets.groupBy("block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    tickets = copies.where("copies > 0").select("block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    tickets = tickets.withColumn("random", F.xxhash64(F.lit(seed), "block", "copy"))
+    numbered = assign_sequence(tickets, ["random", "block", "copy"], [F.shiftright("random", 54)], "place", start=0, small_buckets=True)
+    drawn_blocks = copies.agg(F.sum("copies")).first()[0] or 1
+    dealt = numbered.withColumn("shard", F.floor(F.col("place") * shards / drawn_blocks).cast("int")).groupBy("block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     return stored(copies.join(dealt, "block", "left").select(
         "block", "source_size", "target", F.coalesce("shards", F.array().cast("array<int>")).alias("shards")), folder, "plan")
 
