@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import join_path, work_dir
 from ..sources.tables import load_table
@@ -13,7 +17,7 @@ TEXT_BATCH_ROWS = 256
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-__all__ = ["SMALL_ROWS", "WORD", "load_table", "held_out", "join_small", "new_work_dir", "stored", "text_batches", "unused_name"]
+__all__ = ["SMALL_ROWS", "WORD", "add_column", "load_table", "held_out", "join_small", "new_work_dir", "stored", "text_batches", "unused_name"]
 
 
 def new_work_dir(df: DataFrame, name: str) -> str:
@@ -47,6 +51,24 @@ def text_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def add_column(df: DataFrame, source: str, target: str, kind: T.DataType, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Add column ``target``, which ``convert`` makes from each Arrow batch of column ``source``.
+
+    Spark bounds the bytes of a batch. An existing column ``target`` is replaced.
+    """
+    frame = df if target == source else df.drop(target)
+    place = frame.columns.index(source)
+    kept = [k for k, name in enumerate(frame.columns) if name != target]
+    schema = T.StructType([frame.schema[k] for k in kept] + [T.StructField(target, kind)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [*(batch.column(k) for k in kept), convert(batch.column(place))]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return frame.mapInArrow(run, schema)
+
+
 def unused_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores added until no column of ``df`` has that name."""
     taken = {name.lower() for name in df.columns}
