@@ -38,23 +38,29 @@ def arrival_buckets(file_col: str = "src_file", line_col: str = "line_no",
 
 
 def assign_sequence(df: DataFrame, order: list[str | Column], buckets: list[Column],
-                    id_col: str, start: int | Column = 1, small_buckets: bool = False) -> DataFrame:
+                    id_col: str, start: int | Column = 1, small_buckets: bool = False,
+                    counted: DataFrame | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the total order ``order``.
 
     ``buckets`` must never decrease along ``order``.  Rows are numbered
     within their bucket; the largest local number of each bucket is its size,
     and a running sum over those sizes (one row per bucket) gives each
     bucket's offset.  The result equals a global ``row_number`` without
-    moving all rows into one task.  The bucket sizes are read from the
-    numbered rows themselves, so the input is shuffled once and its plan is
-    not run a second time.  ``small_buckets`` marks a bucket count with a
-    fixed bound, whose offsets are then broadcast.
+    moving all rows into one task.  ``small_buckets`` marks a bucket count
+    with a fixed bound, whose offsets are then broadcast.
+
+    By default the bucket sizes are read from the numbered rows, which runs the
+    plan of ``df`` twice.  Where ``df`` is costly, such as a join, pass as
+    ``counted`` a cheaper frame with the same rows and the columns of the buckets.
     """
     names = [f"_bucket{i}" for i in range(len(buckets))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
     local = Window.partitionBy(*names).orderBy(*_cols(order))
     numbered = keyed.withColumn("_local", F.row_number().over(local))
-    sizes = numbered.groupBy(*names).agg(F.max("_local").cast("long").alias("_n"))
+    if counted is None:
+        sizes = numbered.groupBy(*names).agg(F.max("_local").cast("long").alias("_n"))
+    else:
+        sizes = counted.groupBy(*[b.alias(n) for b, n in zip(buckets, names)]).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select(*names, (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
     if small_buckets:
@@ -108,15 +114,25 @@ def running_count_of_starts(df: DataFrame, key: list[str], order: list[str | Col
     """Running count of rows with ``flag`` true, per key in ``order``.
 
     Used to number islands (sessions, intervals) after ``previous_in_order``
-    has marked where each starts.  Skew-safe in the same way: a local running
-    sum per bucket plus the totals of earlier buckets.
+    has marked where each starts.
+    """
+    return running_total(df, key, order, bucket, flag, out_col)
+
+
+def running_total(df: DataFrame, key: list[str], order: list[str | Column],
+                  bucket: Column, value: str, out_col: str) -> DataFrame:
+    """Running sum of a whole-number or true/false column, per key in ``order``, this row included.
+
+    Skew-safe like ``previous_in_order``: a local running sum per bucket plus
+    the totals of earlier buckets.  Without a key, the buckets of all rows form
+    one sequence.
     """
     ordered = _cols(order)
     local = (Window.partitionBy(*[F.col(k) for k in key], F.col("_bucket")).orderBy(*ordered)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     staged = df.withColumn("_bucket", bucket).withColumn(
-        "_run", F.sum(F.col(flag).cast("long")).over(local))
-    totals = staged.groupBy(*key, "_bucket").agg(F.sum(F.col(flag).cast("long")).alias("_tot"))
+        "_run", F.sum(F.col(value).cast("long")).over(local))
+    totals = staged.groupBy(*key, "_bucket").agg(F.sum(F.col(value).cast("long")).alias("_tot"))
     before = (Window.partitionBy(*[F.col(k) for k in key]).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*key, "_bucket", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_base"))
@@ -127,5 +143,5 @@ def running_count_of_starts(df: DataFrame, key: list[str], order: list[str | Col
 
 __all__ = [
     "arrival_buckets", "assign_sequence", "number_rows",
-    "previous_in_order", "running_count_of_starts",
+    "previous_in_order", "running_count_of_starts", "running_total",
 ]

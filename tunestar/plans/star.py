@@ -244,7 +244,7 @@ def songplays_keyed_from(events: DataFrame, songs_keyed: DataFrame, artists_keye
                          start=1) -> DataFrame:
     """Exactly one fact per play row, numbered from ``start`` in arrival order."""
     rows = keyed_fact_rows(events, first_match_lookup(songs_keyed, artists_keyed))
-    numbered = assign_sequence(rows, ARRIVAL_ORDER, arrival_buckets(), "songplay_id", start)
+    numbered = assign_sequence(rows, ARRIVAL_ORDER, arrival_buckets(), "songplay_id", start, counted=filter_plays(events))
     return numbered.select("songplay_id", *WAREHOUSE_FACT_COLUMNS)
 
 

@@ -123,6 +123,8 @@ SONGPLAYS_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()),
     T.StructField("user_agent", T.StringType()),
 ])
+# Stored keyed facts also name the file and line that they came from.
+TRACED_SONGPLAYS_SCHEMA = T.StructType(DELIVERED_SONG_SCHEMA.fields[-2:] + SONGPLAYS_SCHEMA.fields)
 USERS_SCHEMA = T.StructType([
     T.StructField("user_id", T.IntegerType()),
     T.StructField("first_name", T.StringType()),
