@@ -319,3 +319,15 @@ def test_queries_on_odd_tables(spark, odd, name):
     rows = getattr(queries, name)(spark, odd).count()
     source = load_table(spark, odd, "pages" if name == "page_main_text" else "documents").count()
     assert rows > 0 if name == "benchmark_leaks" else rows == source
+
+
+def test_near_misses_are_hardly_ever_compared(spark, monkeypatch):
+    """Edited copies of one text that just miss the threshold: few of their pairs pass the sketches."""
+    base = prose(11, 1500)
+    texts = [edited(base, 45, k) for k in range(60)]
+    compared = []
+    verify = similar._verified
+    monkeypatch.setattr(similar, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    found = similar.similar_documents(documents(spark, texts), words=5, percent=80)
+    assert sorted(map(tuple, found.collect())) == brute_components(texts, 5, 80)
+    assert compared[1] < 60 * 59 / 2 / 20

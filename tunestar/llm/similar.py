@@ -29,7 +29,8 @@ from .segments import signatures
 from .tables import join_small, new_work_dir, stored, text_batches
 from .words import mix, shingle_set
 
-SKETCH = [f"s{k}" for k in range(8)]
+SKETCH_BITS = 2048
+SKETCH = [f"s{k}" for k in range(SKETCH_BITS // 64)]
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -123,14 +124,17 @@ def _index(words: int, percent: int):
 def _prepare(words: int):
     """Node, set size and parity sketch of each text.
 
-    An element flips one of 512 bits. Shared elements cancel in the exclusive or
-    of two sketches, so its set bits never outnumber the differing elements.
+    An element flips one of the sketch's bits. Shared elements cancel in the
+    exclusive or of two sketches, so its set bits never outnumber the differing
+    elements.
     """
+    unused = np.uint64(64 - (SKETCH_BITS.bit_length() - 1))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [_shingles(text, words) for text in _texts(batch.column(0))]
-            flips = [np.bincount((mix(s + np.uint64(1)) >> np.uint64(55)).astype(np.int64), minlength=512) & 1 for s in sets]
-            sketch = np.packbits(np.array(flips, np.uint8).reshape(-1, 512), axis=1).view(np.int64)
+            flips = [np.bincount((mix(s + np.uint64(1)) >> unused).astype(np.int64), minlength=SKETCH_BITS) & 1 for s in sets]
+            sketch = np.packbits(np.array(flips, np.uint8).reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_node(s) for s in sets], pa.int64()), batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  *(pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(len(SKETCH)))], ["node", "text", "n", *SKETCH])
