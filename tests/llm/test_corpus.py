@@ -68,7 +68,29 @@ def test_short_sets_with_empty_segments_share_a_key():
     rng = np.random.default_rng(1)
     for _ in range(5000):
         larger = rng.integers(0, 1 << 63, 10, dtype=np.uint64)
-        assert np.isin(segments.signatures(larger[:8], 80), segments.signatures(larger, 80)).any()
+        assert np.isin(segments.signatures(np.sort(larger[:8]), 80), segments.signatures(np.sort(larger), 80)).any()
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_of_all_sizes_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(3000):
+        size = int(rng.integers(1, 120))
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        lost = int(rng.integers(0, size * (100 - percent) // 100 + 1))
+        extra = (size - lost) * 100 // percent - size  # the union may hold so many more
+        other = np.concatenate([base[lost:], rng.integers(0, 1 << 63, max(extra, 0), dtype=np.uint64)])
+        if lost + max(extra, 0):
+            assert 100 * (size - lost) >= percent * len(np.union1d(base, other))
+            assert np.isin(segments.signatures(np.sort(base), percent), segments.signatures(np.sort(other), percent)).any()
+
+
+def test_unrelated_short_sets_share_no_key():
+    """The same holds for any number of sets, so no group of unrelated sets grows with the data."""
+    rng = np.random.default_rng(5)
+    for size in (5, 12, 20, 60):
+        keys = np.concatenate([np.unique(segments.signatures(np.sort(rng.integers(0, 1 << 63, size, dtype=np.uint64)), 80)) for _ in range(3000)])
+        assert np.unique(keys, return_counts=True)[1].max() == 1
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -8,7 +8,9 @@ segment, and some segment must be (nearly) the same in both sets:
 * Short sets use ``(k + 1) / 2`` segments.  In one of them the two sets differ
   by at most one element, so each segment is indexed together with its
   one-deletion neighbourhood.  Empty segments are indexed too, so this finds
-  every pair.
+  every pair.  A key that stands for at most one element says little, and many
+  unrelated sets would meet under it.  It is therefore combined with each of the
+  set's smallest elements, as many as must hold one shared with any similar set.
 * Long sets use ``k + 1`` segments, of which at least one, and about 37 in 100,
   is equal in both sets.  Indexing whole segments costs far fewer rows than
   deletions.  Segments of one or no element are left out, because unrelated
@@ -66,8 +68,14 @@ def _segment_sums(elements: np.ndarray, band: int, segments: int) -> tuple[np.nd
     return salted, segment, starts, sizes, np.add.reduceat(salted, starts)
 
 
+def leading_elements(elements: np.ndarray, percent: int) -> np.ndarray:
+    """The smallest elements of a sorted set; those of two linked sets have at least one in common."""
+    shared = -(-len(elements) * percent // 100)
+    return elements[: len(elements) - shared + 1]
+
+
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one set of 64-bit elements; linked different sets share a key."""
+    """Index keys of one sorted set of 64-bit elements; linked different sets share a key."""
     if not len(elements):
         return elements
     keys = []
@@ -80,9 +88,11 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
             segments = (difference + 2) // 2
             salted, segment, starts, sizes, sums = _segment_sums(elements, band, segments)
             tag = mix(segment + seed)
-            keys.append(mix(sums + tag[starts]))
-            keys.append(mix(np.repeat(sums, sizes) - salted + tag))
-            keys.append(mix(mix(np.setdiff1d(np.arange(segments, dtype=np.uint64), segment) + seed)))
+            missing = np.setdiff1d(np.arange(segments, dtype=np.uint64), segment)
+            found = np.concatenate([mix(sums + tag[starts]), mix(np.repeat(sums, sizes) - salted + tag), mix(mix(missing + seed))])
+            held = np.concatenate([sizes, np.repeat(sizes, sizes) - 1, np.zeros(len(missing), np.int64)])
+            keys.append(found[held > 1])
+            keys.append(mix(np.unique(found[held <= 1])[:, None] + mix(leading_elements(elements, percent))).ravel())
         else:
             _, segment, starts, sizes, sums = _segment_sums(elements, band, difference + 1)
             number = segment[starts]
