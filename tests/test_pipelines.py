@@ -115,3 +115,37 @@ def test_keyed_load_rejects_and_publishes_nothing(spark, small, scratch):
     with pytest.raises(pipelines.LoadRejected, match="songplays.user_id null"):
         pipelines.keyed_load(spark, store, song_records(spark, small), broken)
     assert pipelines.latest_version(spark, store) is None
+
+
+def test_interrupted_warehouse_load_shows_no_rows(spark, small, scratch, monkeypatch):
+    """A load that ends just before it is published leaves all seven tables as they were."""
+    db = os.path.join(scratch, "db")
+    want = _counts(pipelines.warehouse_star_load(spark, small, db))
+    with monkeypatch.context() as patch:
+        patch.setattr(pipelines, "append_table", lambda *_: (_ for _ in ()).throw(OSError("lost")))
+        with pytest.raises(OSError):
+            pipelines.warehouse_load(spark, db, log_events(spark, small), song_records(spark, small))
+    assert {n: pipelines.warehouse_table(spark, db, n).count() for n in pipelines.WAREHOUSE_TABLES} == want
+
+
+def test_keyed_loads_start_from_whole_dimensions(spark, small, scratch, monkeypatch):
+    """Nine loads with a whole copy every three give the same tables as one load, from few folders."""
+    monkeypatch.setattr(pipelines, "LOADS_PER_BASE", 3)
+    store, events = os.path.join(scratch, "keyed"), log_events(spark, small)
+    files = sorted(r[0] for r in events.select("landed_at").distinct().collect())
+    edges = [files[len(files) * k // 9] for k in range(9)] + [None]
+    for k in range(9):
+        part = events.where((F.col("landed_at") >= edges[k]) & (F.lit(edges[k + 1] is None) | (F.col("landed_at") < F.lit(edges[k + 1]))))
+        pipelines.keyed_load(spark, store, song_records(spark, small) if k == 0 else None, part)
+    con = duck(small)
+    for name, sql in (("users", star.USERS_KEYED_SQL), ("time", star.TIME_KEYED_SQL), ("songs", star.SONGS_KEYED_SQL), ("songplays", star.SONGPLAYS_KEYED_SQL)):
+        assert_same(pipelines.keyed_table(spark, store, name), con, sql)
+    for version in range(1, 10):
+        folders = {os.path.dirname(f) for f in pipelines.keyed_table(spark, store, "time", version).inputFiles()}
+        assert len(folders) <= 3
+
+
+def test_keyed_facts_join_the_catalog_once(spark, small):
+    """Bucket sizes for the numbering are counted from the log alone."""
+    plan = star.songplays_keyed(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 1
