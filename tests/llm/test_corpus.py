@@ -311,6 +311,27 @@ def test_main_text_without_known_names(spark):
     assert {found[k] for k in range(12, 20)} == {"Copy"}
 
 
+LAYOUTS = {
+    "state names": "<body><div class='site has-sidebar'><nav><a href=/>Home</a></nav><div class='post share-enabled'>{}</div></div><footer>us</footer></body>",
+    "form around the page": "<body><form id=aspnet><div class=menu><a href=/>Home</a></div><div>{}</div></form></body>",
+    "misleading name": "<body><div class=widget>{}</div><div class=footer>us</div></body>",
+    "reader comments": "<body><main>{}</main><div class=replies><article class=comment><p>Nice! Nice! Nice!</article></div><div id=disqus_thread><p>Me too</div></body>",
+    "long comments": "<body><article>{}</article><section class=post-comments>" + "<p>I disagree with all of this.</p>" * 40 + "</section></body>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_main_text_of_common_layouts(spark, layout):
+    """Whole texts of pages made up for the test: a headline in a header, paragraphs, and a closing sentence that every page has."""
+    parts = [(f"About {prose(k, 3)}", prose(k + 50, 30), prose(k + 90, 12), "Thank you for reading.") for k in range(8)]
+    body = "<header class=entry-header><h1>{}</h1></header><p>{}</p><p>{}</p><p>{}</p>"
+    if "widget" in LAYOUTS[layout] or "aspnet" in LAYOUTS[layout]:  # nothing marks the article here, so what every page repeats counts as a notice
+        parts, body = [p[:3] for p in parts], "<h1>{}</h1><p>{}</p><p>{}</p>"
+    pages = [(k, "http://a.example/", LAYOUTS[layout].format(body.format(*p))) for k, p in enumerate(parts)]
+    found = {r.page_id: r.text for r in webpages.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {k: "\n".join(p) for k, p in enumerate(parts)}
+
+
 def test_preferences(spark):
     """Made-up turns: the sides share the first turn, one pair is long, one is one-sided."""
     rows = [(1, s, 0, "user", "hi") for s in ("chosen", "rejected")] + [(1, "chosen", 1, "assistant", "good"), (1, "rejected", 1, "assistant", None)]

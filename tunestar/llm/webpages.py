@@ -39,12 +39,15 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_SIBLING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 CLOSES_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
-#: Elements, and words in class, id and role names, that never hold main text.
-ASIDE = set("nav footer aside form button menu dialog head header".split())
-ASIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header login masthead menu modal nav "
-                  "navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar social sponsored subscribe widget".split())
+#: Elements, and words in class, id and role names, that mark asides. Only the first ones are asides wherever they stand.
+NEVER_MAIN = set("nav footer button menu dialog head".split())
+ASIDE = NEVER_MAIN | {"aside", "form"}
+ASIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus footer login masthead menu modal "
+                  "nav navbar navigation newsletter notice notices pagination popup promo related replies reply respond share sharing sidebar social sponsored subscribe widget".split())
 MAIN = set("article main".split())
 MAIN_NAMES = set("article content entry main post story".split())
+#: Names with these words tell how an element is shown, not what it holds ("has-sidebar").
+STATE_NAMES = set("has no with without enabled disabled is show hide".split())
 #: Text is part of the template if so many different pages have it, and this share of all pages with its slot.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.5
@@ -101,8 +104,8 @@ def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
         if tag in CLOSED_BY_SIBLING:
             close(CLOSED_BY_SIBLING[tag], {"ul", "ol", "dl", "table", "select"})
         if tag not in VOID and not match[4].endswith("/"):
-            words = sorted({w for m in NAMES.finditer(match[4]) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())})
-            stack.append((tag, ".".join([tag, *words])))
+            names = {"-".join(re.findall(r"[a-z]+", name)) for m in NAMES.finditer(match[4]) for name in (m[1] or m[2] or m[3] or "").lower().split()}
+            stack.append((tag, ".".join([tag, *sorted(names - {""})])))
     text.append(html[at:])
     flush()
     return blocks
@@ -119,13 +122,14 @@ def page_wrapper(blocks: list[tuple[str, str, int]]) -> list[list]:
     pages. Pages that differ only in their asides are copies and count as one page there.
     """
     wrapper: list[list] = []
-    page = text_key("\n".join(text for slot, text, _ in blocks if not _marks(slot)[0]))
+    asides = aside_slots(blocks)
+    page = text_key("\n".join(text for slot, text, _ in blocks if slot not in asides))
     for slot, text, linked in blocks:
         if not wrapper or wrapper[-1][0] != slot:
             wrapper.append([slot, 1, 0, 0, {}])
         wrapper[-1][2] += len(text)
         wrapper[-1][3] += linked
-        if not _marks(slot)[0]:
+        if slot not in asides:
             wrapper[-1][4][text_key(text)] = [1, [page]]
     return wrapper
 
@@ -169,36 +173,71 @@ def align(first: list[list], second: list[list]) -> list[list]:
 
 
 @lru_cache(100_000)
-def _marks(slot: str) -> tuple[bool, bool]:
-    """Whether a slot lies in an aside, and whether it lies in the main part."""
-    aside = main = False
+def _marks(slot: str) -> tuple[tuple[str, ...], bool]:
+    """The aside elements around a slot, each as the slot name up to it, and whether the slot lies in a main part."""
+    asides, main, path = [], False, []
     for element in slot.split("/"):
+        path.append(element)
         tag, *names = element.split(".")
-        main = main or tag in MAIN or bool(MAIN_NAMES & set(names))
-        aside = aside or (tag in ASIDE and not (tag == "header" and main)) or (tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES & set(names)))
-    return aside, main
+        words = [found for found in (set(name.split("-")) for name in names) if not found & STATE_NAMES]
+        named = any(found & ASIDE_NAMES for found in words) and tag not in ("html", "body", *MAIN)
+        main = main or tag in MAIN or any(found & MAIN_NAMES and not found & ASIDE_NAMES for found in words)
+        heading = (tag == "header" or any("header" in found for found in words)) and not main
+        if tag in ASIDE or named or heading or (tag == "article" and any(found & ASIDE_NAMES for found in words)):
+            asides.append("/".join(path))
+    return tuple(asides), main
+
+
+def aside_slots(blocks: list[tuple[str, str, int]]) -> set[str]:
+    """The slots of a page that hold no main text.
+
+    Names can mislead: an element that holds most of the page, with no main part
+    outside it, is not an aside, whatever it is called.
+    """
+    size: dict[str, int] = {}
+    for slot, text, _ in blocks:
+        size[slot] = size.get(slot, 0) + len(text)
+    inside = lambda slot, part: slot == part or slot.startswith(part + "/")
+
+    def misnamed(part: str) -> bool:
+        if part.rpartition("/")[2].split(".")[0] in NEVER_MAIN:
+            return False
+        held = sum(n for slot, n in size.items() if inside(slot, part))
+        return 2 * held > sum(size.values()) and not any(_marks(slot)[1] and not _marks(slot)[0] for slot in size if not inside(slot, part))
+
+    known = {part: misnamed(part) for part in {part for slot in size for part in _marks(slot)[0]}}
+    return {slot for slot in size if not all(known[part] for part in _marks(slot)[0])}
 
 
 def site_template(wrapper: list[list]) -> list[list]:
-    """What pages need of a wrapper: ``[slot, mostly links, keys of template texts]``."""
+    """What pages need of a wrapper: ``[slot, mostly links, fixed, keys of template texts]``.
+
+    A slot is fixed if few of its pages have a text of their own there.
+    """
     slots: dict[str, list] = {}
     for slot, pages, chars, linked, texts in wrapper:
-        seen = slots.setdefault(slot, [0, 0, set()])
+        seen = slots.setdefault(slot, [0, 0, set(), 0, 0])
+        repeated = {key for key, (count, on) in texts.items() if len(on) >= TEMPLATE_PAGES and count >= TEMPLATE_SHARE * pages}
         seen[0] += chars
         seen[1] += linked
-        seen[2] |= {key for key, (count, on) in texts.items() if len(on) >= TEMPLATE_PAGES and count >= TEMPLATE_SHARE * pages}
-    return [[slot, 2 * linked > chars, sorted(keys)] for slot, (chars, linked, keys) in slots.items()]
+        seen[2] |= repeated
+        seen[3] += len(texts) - len(repeated)
+        seen[4] += pages
+    return [[slot, 2 * linked > chars, own < TEMPLATE_SHARE * min(pages, SLOT_TEXTS), sorted(keys)] for slot, (chars, linked, keys, own, pages) in slots.items()]
 
 
-def main_blocks(blocks: list[tuple[str, str, int]], template: dict[str, tuple[bool, set[str]]]) -> list[str]:
+def main_blocks(blocks: list[tuple[str, str, int]], template: dict[str, tuple[bool, bool, set[str]]]) -> list[str]:
     """The main text of one page, given its site's template by slot.
 
     Asides and template texts are left out; a page that has nothing else keeps the
-    latter. The part that the page marks as main is taken if it holds at least half of
-    the text, otherwise everything that does not lie in slots of links.
+    latter. A sentence that recurs among the varying texts of a marked main part
+    belongs to the text. The part that the page marks as main is taken if it holds at
+    least half of the text, otherwise everything that does not lie in slots of links.
     """
-    own = [(slot, text) for slot, text, _ in blocks if not _marks(slot)[0]]
-    own = [(slot, text) for slot, text in own if not template[slot][1] or text_key(text) not in template[slot][1]] or own
+    asides = aside_slots(blocks)
+    own = [(slot, text) for slot, text, _ in blocks if slot not in asides]
+    written = lambda slot, text: text_key(text) not in template[slot][2] or (_marks(slot)[1] and not template[slot][1])
+    own = [(slot, text) for slot, text in own if written(slot, text)] or own
     marked = [text for slot, text in own if _marks(slot)[1]]
     plain = [text for slot, text in own if _marks(slot)[1] or not template[slot][0]]
     return marked if 2 * sum(map(len, marked)) >= sum(map(len, plain)) else plain
@@ -263,10 +302,10 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        known: dict[str, dict[str, tuple[bool, set[str]]]] = {}
+        known: dict[str, dict[str, tuple[bool, bool, set[str]]]] = {}
         texts = []
         for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
             if template not in known:
-                known[template] = {slot: (links, set(keys)) for slot, links, keys in json.loads(template)}
+                known[template] = {slot: (links, fixed, set(keys)) for slot, links, fixed, keys in json.loads(template)}
             texts.append("\n".join(main_blocks(read_blocks(html), known[template])))
         yield pa.RecordBatch.from_arrays([batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
