@@ -341,7 +341,23 @@ def test_preferences(spark):
     assert one.prompt == "<|im_start|>user\nhi<|im_end|>\n"
     assert [one.chosen[s.start : s.end] for s in one.chosen_spans] == ["good<|im_end|>"]
     assert [one.rejected[s.start : s.end] for s in one.rejected_spans] == ["<|im_end|>"]
-    assert sorted((r.section, r.chosen.count("<|im_start|>")) for r in out if r.pair_id == 2) == [(0, 64), (1, 64), (2, 2)] and len(out) == 4
+    assert [r.chosen.count("<|im_start|>") for r in out if r.pair_id == 2] == [130] and len(out) == 2
+
+
+def test_long_pairs_stay_whole(spark):
+    """Made-up turns: 69 shared ones, then one answer each, against a plain rendering."""
+    shared = [("assistant" if k % 2 else "user", f"turn {k}") for k in range(69)]
+    sides = {"chosen": [*shared, ("assistant", "yes"), ("user", "more?"), ("assistant", "ünd so")], "rejected": [*shared, ("assistant", "no")]}
+    rows = [(7, side, k, role, text) for side, turns in sides.items() for k, (role, text) in enumerate(turns)]
+    row, = preferences.format_preferences(spark.createDataFrame(rows, "pair_id long, side string, turn long, role string, text string")).collect()
+    render = lambda turns: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+    assert (row.prompt, row.chosen, row.rejected) == (render(shared), render(sides["chosen"][69:]), render(sides["rejected"][69:]))
+    assert [row.chosen[s.start : s.end] for s in row.chosen_spans] == ["yes<|im_end|>", "ünd so<|im_end|>"]
+
+
+def test_preferences_without_rows(spark):
+    empty = spark.createDataFrame([], "pair_id long, side string, turn long, role string, text string")
+    assert preferences.format_preferences(empty).count() == 0
 
 
 def test_every_stage_on_odd_and_empty_tables(spark, odd):

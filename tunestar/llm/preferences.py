@@ -12,16 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-SECTION_TURNS = 64
 
 
-def format_preferences(turns: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
+def format_preferences(turns: DataFrame) -> DataFrame:
     """Render pairs given as rows ``pair_id, side, turn, role, text``; ``side`` is ``chosen`` or ``rejected``.
 
-    Returns ``pair_id, section, prompt, chosen, rejected, chosen_spans,
+    Returns one row per pair: ``pair_id, prompt, chosen, rejected, chosen_spans,
     rejected_spans``. Spans are ``start, end`` code points of the assistant's words
-    and their end mark. A conversation of up to ``section_turns`` turns is one row;
-    a longer one continues in further sections, so no row grows without bound.
+    and their end mark. A pair is one training example, so however long it is, its
+    completions stay with their whole prompt.
 
     Rows without a pair, a turn or a known side are left out. Of several texts for
     one turn the smallest counts. Null roles read as ``user``, null texts as empty.
@@ -31,13 +30,11 @@ def format_preferences(turns: DataFrame, section_turns: int = SECTION_TURNS) ->
             .select("pair_id", "side", "turn", F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said")))
     side = lambda name: F.min(F.when(F.col("side") == name, F.col("said"))).alias(name)
     paired = rows.groupBy("pair_id", "turn").agg(side("chosen"), side("rejected"))
-    forks = paired.groupBy("pair_id").agg(F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("fork"),
-                                          F.min("turn").alias("first"))
-    placed = (paired.join(forks, "pair_id").withColumn("section", F.floor((F.col("turn") - F.col("first")) / section_turns).cast("int"))
-              .withColumn("shared", F.col("fork").isNull() | (F.col("turn") < F.col("fork"))))
+    forks = paired.groupBy("pair_id").agg(F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("fork"))
+    placed = paired.join(forks, "pair_id").withColumn("shared", F.col("fork").isNull() | (F.col("turn") < F.col("fork")))
     part = lambda name, shared: F.sort_array(F.collect_list(F.when((F.col("shared") == shared) & F.col(name).isNotNull(), F.struct("turn", F.col(name).alias("said")))))
-    sections = placed.groupBy("pair_id", "section").agg(part("chosen", True).alias("p"), part("chosen", False).alias("c"), part("rejected", False).alias("r"))
-    return sections.select("pair_id", "section", _rendered(F.col("p")).alias("prompt"), _rendered(F.col("c")).alias("chosen"),
+    whole = placed.groupBy("pair_id").agg(part("chosen", True).alias("p"), part("chosen", False).alias("c"), part("rejected", False).alias("r"))
+    return whole.select("pair_id", _rendered(F.col("p")).alias("prompt"), _rendered(F.col("c")).alias("chosen"),
                            _rendered(F.col("r")).alias("rejected"), _spoken(F.col("c")).alias("chosen_spans"), _spoken(F.col("r")).alias("rejected_spans"))
 
 
