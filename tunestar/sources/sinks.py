@@ -8,12 +8,10 @@ folder gets a few full files instead of one small file per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import join_path
-
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df`` to exactly the columns and types of ``schema``."""
@@ -31,6 +29,19 @@ def write_parquet_partitioned(df: DataFrame, path: str, cols: list[str],
     df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
 
 
+def write_parquet_counted(df: DataFrame, path: str, cols: list[str], mode: str = "overwrite") -> int:
+    """Write a dataset, partitioned by ``cols`` if there are any, and return its number of rows.
+
+    Rows are counted in the tasks that write them, so a repeated earlier stage
+    does not count them again.
+    """
+    rows = Observation()
+    counted = (df.hint("rebalance", *cols) if cols else df).observe(rows, F.count(F.lit(1)).alias("rows"))
+    writer = counted.write.mode(mode)
+    (writer.partitionBy(*cols) if cols else writer).parquet(path)
+    return rows.get["rows"]
+
+
 def read_parquet_as(spark: SparkSession, path: str, columns: list[str],
                     types: dict[str, T.DataType] | None = None) -> DataFrame:
     """Read a dataset back with its original column order and types.
@@ -56,7 +67,3 @@ def append_table(df: DataFrame, path: str, schema: T.StructType) -> None:
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a typed table with its declared schema."""
     return spark.read.schema(schema).parquet(path)
-
-
-def table_path(root: str, name: str) -> str:
-    return join_path(root, name)
