@@ -12,8 +12,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-MAX_CHUNKS = 400_000
-SLICE_CHARS = 4_000_000
+MAX_CHUNKS = 200_000
+SLICE_CHARS = 1_000_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 
