@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tunestar.plans import listening, quality, resolution, star
+from tunestar.plans import listening, playlists, quality, resolution, star
 from tunestar.schemas import DELIVERED_EVENT_SCHEMA, DELIVERED_SONG_SCHEMA
 from tests.oracle import assert_same, duck
 
@@ -19,6 +21,7 @@ CASES = [
     (resolution.play_catalog_resolution, resolution.PLAY_CATALOG_RESOLUTION_SQL),
     (resolution.artist_payout_shares, resolution.ARTIST_PAYOUT_SHARES_SQL),
     (quality.star_load_differences, quality.STAR_LOAD_DIFFERENCES_SQL),
+    (playlists.songs_played_together, playlists.SONGS_PLAYED_TOGETHER_SQL),
 ]
 
 
@@ -90,3 +93,12 @@ def test_plans_hold_no_cross_join(spark, small):
 @pytest.mark.parametrize("query", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
 def test_empty_tables(spark, scratch, query):
     assert query(spark, tables(spark, scratch, [])).count() == 0
+
+
+def test_pairs_of_split_groups(spark):
+    """Groups that are split into parts give the same pairs, each once per group."""
+    groups = {1: range(40), 2: range(0, 60, 3), 3: [5], 4: [2, 7]}
+    members = spark.createDataFrame([(g, k) for g, items in groups.items() for k in items], "g int, item long")
+    want = Counter(pair for items in groups.values() for pair in itertools.combinations(items, 2))
+    for size in (3, 1000):
+        assert {(a, b): n for a, b, n in playlists.pairs_in_groups(members, ["g"], "item", size).collect()} == want
