@@ -206,6 +206,8 @@ def test_mix_meets_targets(spark, odd):
     docs = load_table(spark, odd, "documents")
     rows = mixing.mixed_sizes(docs).join(docs.select("doc_id", "source").distinct(), "doc_id").toPandas()
     assert (rows["taken"] <= 3 * rows["size"]).all()
+    for _, source in rows.groupby("source", dropna=False):
+        assert abs(source["taken"].sum() - source["target"].iloc[0]) <= max(0.02 * source["target"].iloc[0], source["size"].min())
     total = mixing.mixed_sizes(docs).agg(F.sum("size"), F.sum("taken")).first()
     assert abs(total[1] - total[0]) <= 0.02 * total[0]
     mixed = mixing.mix_documents(docs)
@@ -223,6 +225,18 @@ def test_blocks_are_dealt_evenly(spark, monkeypatch):
     assert not any("windowspecdefinition(shard" in plan for plan in plans)
 
 
+def test_quotas_split_like_draws_from_an_urn(spark, tmp_path):
+    """200 sources with 10 blocks each, 2 shards: a source's share has the mean and variance of a hypergeometric draw."""
+    quotas = spark.createDataFrame([(None if k == 0 else f"s{k:03}", 10) for k in range(200)], "source string, n long")
+    found = mixing.split_quotas(quotas, 2, 7, str(tmp_path / "two")).toPandas()
+    assert (found.groupby("source", dropna=False)["n"].sum() == 10).all() and list(found.groupby("shard")["n"].sum()) == [1000, 1000]
+    first = [*found[found["shard"] == 0]["n"]]
+    first += [0] * (200 - len(first))
+    assert abs(np.var(first) - 10 / 4 * 1990 / 1999) < 0.75
+    deep = mixing.split_quotas(quotas, 8, 7, str(tmp_path / "eight")).toPandas()
+    assert list(deep.groupby("shard")["n"].sum()) == [250] * 8 and (deep.groupby("source", dropna=False)["n"].sum() == 10).all()
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 100)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

@@ -6,18 +6,18 @@ Blocks are drawn whole. Walking a source's blocks from long to short documents,
 each draw makes up for the error of the draws before it, so that the words
 taken end within a few short documents of the target.
 
-The drawn blocks are numbered in random order and dealt to the shards in equal
-runs, so every half of the shards gets a random half of the blocks, and so on
-down to single shards. The number of blocks of each source in a shard then follows
-the multivariate hypergeometric distribution, the quotas of all shards add up
-exactly, and no block is drawn twice for one quota. Inside a shard
+How many drawn blocks of each source a shard gets is settled by a tree: the sources'
+quotas are split between two halves of the shards, then between their halves, and
+so on. Each split is a multivariate hypergeometric draw, so quotas add up exactly
+and all shards hold as many blocks. Each source then deals its blocks, in random
+order, to the shards by these quotas, and no draw is dealt twice. Inside a shard
 documents are put in random order. All random choices are hashes, so a rerun
 gives the same mix.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ordering import assign_sequence
@@ -33,19 +33,40 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
 
     Sources in code-point order, null last, take the weights in turn and share
     the total size. A source gives at most ``max_copies`` times its size; the rest
-    is shared again among the others by weight. The table has one row per source.
+    is shared again among the others by weight, until no source is above.
     """
-    ranked = sizes.withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
-    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("place") % len(weights) + 1).cast("int"))
-    capped = ranked.withColumn("weight", weight.cast("double")).withColumn("cap", F.col("source_size") * float(max_copies))
-    order = Window.orderBy(F.col("cap") / F.col("weight"), "place")
-    everything = Window.partitionBy()
-    before = F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    level = (F.sum("source_size").over(everything) - before) / F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    full = capped.withColumn("full", F.col("cap") <= level * F.col("weight"))
-    rest = F.sum("source_size").over(everything) - F.sum(F.when(F.col("full"), F.col("cap")).otherwise(0.0)).over(everything)
-    open_weight = F.sum(F.when(~F.col("full"), F.col("weight"))).over(everything)
-    return full.select("source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(rest * F.col("weight") / open_weight).alias("target"))
+    initial = [F.col("source").isNull(), F.substring("source", 1, 6)]
+    ranked = assign_sequence(sizes, [F.col("source").asc_nulls_last()], initial, "place", start=0)
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("place") % len(weights) + 1).cast("int")).cast("long")
+    ranked = stored(ranked.select("source", "source_size", weight.alias("weight"), (F.col("source_size") * max_copies).alias("cap")),
+                    new_work_dir(sizes, "targets"), "weights")
+
+    total, share, full = ranked.agg(F.sum("source_size")).first()[0] or 0, 0.0, -1
+    while True:  # each pass finds more sources that give all they can, or ends
+        at_cap = F.col("cap") <= F.col("weight") * share
+        given, weight_left, now_full = ranked.agg(F.sum(F.when(at_cap, F.col("cap"))), F.sum(F.when(~at_cap, F.col("weight"))), F.count_if(at_cap)).first()
+        if now_full == full or not weight_left:
+            return ranked.select("source", "source_size", F.when(at_cap, F.col("cap")).otherwise(F.col("weight") * share).cast("double").alias("target"))
+        share, full = (total - (given or 0)) / weight_left, now_full
+
+
+def split_quotas(quotas: DataFrame, shards: int, seed: int, folder: str) -> DataFrame:
+    """Split ``source, n`` among ``shards`` (a power of two): rows ``source, shard, n`` without zeros.
+
+    At each node of the tree every unit of quota draws a random number, and the lower
+    half goes to the first half of the node's shards. Units are numbered in buckets,
+    so no task holds a whole node.
+    """
+    drawn = quotas.agg(F.sum("n")).first()[0] or 0
+    nodes = quotas.select("source", F.lit(0).alias("shard"), "n").where("n > 0")
+    for depth in range(1, shards.bit_length()):
+        units = nodes.select("source", "shard", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("unit"))
+        units = units.withColumn("random", F.xxhash64(F.lit(seed), F.lit(depth), "shard", "source", "unit"))
+        placed = assign_sequence(units, ["shard", "random", "source", "unit"], [F.col("shard"), F.shiftright("random", 58)], "place", start=0, small_buckets=True)
+        middle = F.floor((F.col("shard") * 2 + 1) * F.lit(drawn) / 2 ** depth)
+        half = (F.col("shard") * 2 + (F.col("place") >= middle).cast("int")).alias("shard")
+        nodes = stored(placed.groupBy("source", half).agg(F.count(F.lit(1)).alias("n")), folder, f"quotas-{depth}")
+    return nodes
 
 
 def plan_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
@@ -71,14 +92,17 @@ def plan_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
                 n -> named_struct('due', a.due + coalesce(try_divide(b.size * target, source_size), 0D) - n * b.size, 'copies', concat(a.copies, array(n))))[0]
         ).copies""")
     copies = lists.select("source", "source_size", "target", F.explode(F.arrays_zip("blocks", drawn.alias("copies"))).alias("b")).select(
-        _block(F.col("source"), -F.col("b.blocks.order"), F.col("b.blocks.bucket")).alias("block"), "source_size", "target", F.col("b.copies").alias("copies"))
+        "source", _block(F.col("source"), -F.col("b.blocks.order"), F.col("b.blocks.bucket")).alias("block"), "source_size", "target", F.col("b.copies").alias("copies"))
     copies = stored(copies, folder, "copies")
 
-    tickets = copies.where("copies > 0").select("block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    tickets = tickets.withColumn("random", F.xxhash64(F.lit(seed), "block", "copy"))
-    numbered = assign_sequence(tickets, ["random", "block", "copy"], [F.shiftright("random", 54)], "place", start=0, small_buckets=True)
-    drawn_blocks = copies.agg(F.sum("copies")).first()[0] or 1
-    dealt = numbered.withColumn("shard", F.floor(F.col("place") * shards / drawn_blocks).cast("int")).groupBy("block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    quotas = split_quotas(copies.groupBy("source").agg(F.sum("copies").alias("n")), shards, seed, folder)
+    places = F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("shard", "n"))), lambda q: F.array_repeat(q["shard"], q["n"].cast("int"))))
+    quotas = quotas.groupBy(F.col("source").alias("name")).agg(places.alias("shards"))
+    tickets = copies.where("copies > 0").select("source", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    permuted = F.sort_array(F.collect_list(F.struct(F.xxhash64(F.lit(seed), "block", "copy").alias("random"), "block", "copy")))
+    dealt = (tickets.groupBy("source").agg(permuted.alias("tickets")).join(quotas, F.col("source").eqNullSafe(F.col("name")))
+             .select(F.explode(F.arrays_zip("tickets", "shards")).alias("t")).groupBy(F.col("t.tickets.block").alias("block"))
+             .agg(F.sort_array(F.collect_list("t.shards")).alias("shards")))
     return stored(copies.join(dealt, "block", "left").select(
         "block", "source_size", "target", F.coalesce("shards", F.array().cast("array<int>")).alias("shards")), folder, "plan")
 
@@ -100,8 +124,9 @@ def mix_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                   shards: int = 16, seed: int = 7, shard_column: str = "shard") -> DataFrame:
     """The mixed corpus: a row per copy taken, in random order within each shard.
 
-    Columns are those of ``docs`` and ``shard_column``. Shards follow each other
-    in range partitions, so a shard may be larger than a task.
+    Columns are those of ``docs`` and ``shard_column``, which replaces a column of that
+    name. Null and wordless texts add nothing to a mix and are left out. Shards follow
+    each other in range partitions, so a shard may be larger than a task.
     """
     block, places, order = (unused_name(docs, name) for name in ("block", "places", "order"))
     plan = plan_mix(docs, id_column, text_column, source_column, shards, seed).select(F.col("block").alias(block), F.col("shards").alias(places))
