@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tunestar.llm import boilerplate, languages, leaks, mixing, preferences, private, quality, queries, segments, similar, toxicity, webpages
+from tunestar.llm import boilerplate, languages, leaks, mixing, preferences, private, quality, queries, segments, similar, tables, toxicity, webpages
 from tunestar.sources.tables import load_table
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -279,6 +279,23 @@ def test_words_that_disclose_a_value(spark):
     assert "zed@" not in clean[0] and "zorbulon" not in clean[0] and "writes from [email]" in clean[0]
 
 
+def test_uses_near_two_mentions_count_once(spark):
+    """An invented word stands between two mentions of one invented address in half of its uses: no disclosure."""
+    texts = [f"{prose(k, 12)} zed@mail.example wrote zed@mail.example {prose(k + 50, 12)}" for k in range(6)]
+    texts += [f"{prose(k, 9)} wrote {prose(k + 90, 9)}" for k in range(20, 26)]
+    kinds = lambda rows: {r.doc_id: [s.match for s in r.spans if s.kind == private.REMOVED] for r in rows.collect()}
+    assert not any("wrote" in found for found in kinds(private.personal_data(documents(spark, texts))).values())
+    # without the uses elsewhere the word does disclose it
+    assert all("wrote" in found for found in kinds(private.personal_data(documents(spark, texts[:6]))).values())
+
+
+def test_wide_tables_are_not_broadcast(spark, monkeypatch):
+    wide = spark.range(50).withColumn("text", F.repeat(F.lit("x"), 1000))
+    assert tables.is_small(wide) and tables.is_small(wide.limit(0))
+    monkeypatch.setattr(tables, "SMALL_BYTES", 40_000)
+    assert not tables.is_small(wide) and tables.is_small(wide.select("id"))
+
+
 def test_toxicity_on_held_out_documents(spark, small):
     """Two invented swear words, in new endings, mark a toxic text."""
     rng = random.Random(2)

@@ -10,7 +10,7 @@ itself, and what remains uncertain is ``-log2 p(value | word)`` bits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import join_small, new_work_dir, stored, unused_name
@@ -24,23 +24,23 @@ PATTERNS = {
 }
 TERM = r"\p{L}[\p{L}\p{N}_-]{2,}"
 TERM_EDGE = r"[\p{L}\p{N}_-]"
-NEARBY = 60
 REMOVED, GENERALISED = "removed", "general"
 
 
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_contexts: int = 3,
-                  max_uncertainty: float = 1.0) -> DataFrame:
+                  max_uncertainty: float = 1.0, nearby: int = 60) -> DataFrame:
     """``docs`` with the array ``spans`` of ``kind, start, end`` (code points, end exclusive).
 
     Kinds are those of ``PATTERNS``, ``removed`` for words that identify a value
     with at most half of ``max_uncertainty`` bits left open, and ``general`` for
-    words that leave at most ``max_uncertainty`` bits. Only words seen near a value
-    in ``min_contexts`` different surroundings count, so copies of one passage
-    are no evidence. Null and empty texts have no spans.
+    words that leave at most ``max_uncertainty`` bits. Only words seen near a value,
+    that is within ``nearby`` characters, in ``min_contexts`` different surroundings
+    count, so copies of one passage are no evidence. Null and empty texts have no spans.
+    A column ``spans`` of ``docs`` is replaced.
     """
     folder = new_work_dir(docs, "personal-data")
     texts = docs.select(F.col(text_column).alias("text"))
-    terms = stored(_disclosing_terms(texts, min_contexts, max_uncertainty, folder), folder, "terms")
+    terms = stored(_disclosing_terms(texts, min_contexts, max_uncertainty, nearby, folder), folder, "terms")
     spans = F.concat(*(_valid_spans(F.col(text_column), kind) for kind in PATTERNS))
     if terms.isEmpty():
         return docs.select(*[c for c in docs.columns if c != "spans"], spans.alias("spans"))
@@ -113,17 +113,25 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
-def _disclosing_terms(texts: DataFrame, min_contexts: int, max_uncertainty: float, folder: str) -> DataFrame:
-    """``term, kind`` of words whose sight nearly identifies a protected value."""
+def _disclosing_terms(texts: DataFrame, min_contexts: int, max_uncertainty: float, nearby: int, folder: str) -> DataFrame:
+    """``term, kind`` of words whose sight nearly identifies a protected value.
+
+    A use of a word near several mentions of a value counts once, at the first.
+    """
     spans = F.concat(*(_valid_spans(F.col("text"), kind) for kind in PATTERNS))
     found = texts.select("text", spans.alias("spans")).where(F.size("spans") > 0).select("text", F.explode("spans").alias("s"))
-    before = F.substring(F.col("text"), F.greatest(F.col("s.start") - NEARBY, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(NEARBY)))
-    after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(NEARBY))
-    around = F.concat(F.regexp_replace(before, r"^\S*\s", " "), F.lit(" | "), F.regexp_replace(after, r"\s\S*$", " "))
-    near = (found.select(F.xxhash64(F.lower("s.match")).alias("value"), around.alias("around"))
-            .select("value", F.xxhash64("around").alias("context"), F.explode(_words(F.col("around"))).alias("term")))
-    pairs = stored(near.groupBy("term", "value", "context").agg(F.count("*").alias("n")).groupBy("term", "value")
-                   .agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= min_contexts), folder, "pairs")
+    before = F.substring(F.col("text"), F.greatest(F.col("s.start") - nearby, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(nearby)))
+    after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(nearby))
+    found = found.select(F.xxhash64("text").alias("body"), F.xxhash64(F.lower("s.match")).alias("value"), F.col("s.start").alias("start"), F.col("s.end").alias("end"),
+                         F.regexp_replace(before, r"^\S*\s", " ").alias("before"), F.regexp_replace(after, r"\s\S*$", " ").alias("after"))
+    words = lambda side, place: F.transform(_spans(F.col(side), F.lit(TERM), F.lit("")), lambda w: F.struct(
+        F.lower(w["match"]).alias("term"), (w["start"] + place).alias("at")))
+    near = found.select("body", "value", "start", F.xxhash64("before", "after").alias("context"), F.explode(F.concat(
+        words("before", F.col("start") - F.length("before")), words("after", F.col("end")))).alias("w")).select("body", "value", "start", "context", "w.term", "w.at")
+    mentions = near.groupBy("term", "value", "body", "at", "start").agg(F.count("*").alias("n"), F.min("context").alias("context"))
+    first = F.row_number().over(Window.partitionBy("term", "value", "body", "at").orderBy("start")) == 1
+    pairs = stored(mentions.withColumn("n", F.when(first, F.col("n")).otherwise(0)).groupBy("term", "value", "context").agg(F.sum("n").alias("n"))
+                   .groupBy("term", "value").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= min_contexts), folder, "pairs")
     if pairs.isEmpty():
         return pairs.select("term", F.lit(REMOVED).alias("kind"))
     candidates = stored(pairs.select("term").distinct(), folder, "candidates")

@@ -13,11 +13,12 @@ from ..session import join_path, work_dir
 from ..sources.tables import load_table
 
 SMALL_ROWS = 1_000_000
+SMALL_BYTES = 128 << 20
 TEXT_BATCH_ROWS = 256
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-__all__ = ["SMALL_ROWS", "WORD", "add_column", "load_table", "held_out", "join_small", "new_work_dir", "stored", "text_batches", "unused_name"]
+__all__ = ["SMALL_ROWS", "WORD", "add_column", "load_table", "held_out", "is_small", "join_small", "new_work_dir", "stored", "text_batches", "unused_name"]
 
 
 def new_work_dir(df: DataFrame, name: str) -> str:
@@ -39,10 +40,18 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
 def join_small(df: DataFrame, small: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join a stored table of keys without moving ``df`` where the keys are few.
 
-    Up to ``SMALL_ROWS`` rows (tens of megabytes) are broadcast. A larger table
-    takes Spark's ordinary join, which splits skewed keys.
+    Tables of up to ``SMALL_ROWS`` rows that take at most ``SMALL_BYTES`` as text are
+    broadcast. A larger table takes Spark's ordinary join, which splits skewed keys.
     """
-    return df.join(F.broadcast(small) if small.count() <= SMALL_ROWS else small, on, how)
+    return df.join(F.broadcast(small) if is_small(small) else small, on, how)
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether a stored table may be sent to every executor, by its rows and their measured size."""
+    if df.count() > SMALL_ROWS:
+        return False
+    size = F.octet_length(F.to_json(F.struct("*")))
+    return (df.agg(F.sum(size)).first()[0] or 0) <= SMALL_BYTES
 
 
 def text_batches(df: DataFrame) -> DataFrame:
