@@ -308,6 +308,15 @@ def test_toxicity_on_held_out_documents(spark, small):
     assert {r.score for r in toxicity.score_toxicity(documents(spark, ["a"]), labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxic_expression_of_harmless_words(spark):
+    """Only the two words in this order mark a made-up toxic text; ordinary texts hold both, apart or turned round."""
+    middle = lambda k: "rain ship" if k % 4 == 0 else ["ship rain", "rain and ship", "rain", "ship"][k % 3]
+    texts = [f"{prose(k, 20)} {middle(k)} {prose(k + 5000, 20)}" for k in range(900)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(900)], "doc_id long, toxic int")
+    held = [r for r in toxicity.score_toxicity(documents(spark, texts), labels).collect() if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in held) >= 0.98 * len(held)
+
+
 def test_languages_on_held_out_documents(spark, small):
     docs = load_table(spark, small, "documents")
     rows = languages.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
