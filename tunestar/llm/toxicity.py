@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 from math import exp, log
 
 import numpy as np
@@ -35,31 +36,32 @@ MEASURES = "toxic int, words double, word double, expression double"
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-class WordRatios:
-    """Log-likelihood ratio of words, toxic against ordinary; ``expressions`` holds that of known word pairs."""
+class WordRatios(dict):
+    """Log-likelihood ratio of words, toxic against ordinary, worked out when a word is first looked up.
+
+    ``expressions`` holds the ratio of known word pairs.
+    """
 
     def __init__(self, grams: dict[str, float], contexts: dict[str, float], expressions: dict[tuple[str, str], float]):
-        self.grams, self.contexts, self.expressions, self.cache = grams, contexts, expressions, {}
-
-    def word(self, word: str) -> float:
-        value = self.cache.get(word)
-        if value is None:
-            text, value = f"^{word}$", 0.0
-            for end in range(2, len(text) + 1):
-                gram = text[max(0, end - ORDER) : end]
-                ratio = self.grams.get(gram)
-                value += self.contexts.get(gram[:-1], 0.0) if ratio is None else ratio
-            if len(self.cache) >= CACHED_WORDS:
-                self.cache.clear()
-            self.cache[word] = value
+        super().__init__()
+        self.grams, self.contexts, self.expressions = grams, contexts, expressions
+
+    def __missing__(self, word: str) -> float:
+        text, value = f"^{word}$", 0.0
+        for end in range(2, len(text) + 1):
+            gram = text[max(0, end - ORDER) : end]
+            ratio = self.grams.get(gram)
+            value += self.contexts.get(gram[:-1], 0.0) if ratio is None else ratio
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = value
         return value
 
     def features(self, text: str | None) -> tuple[float, float, float]:
         """Mean ratio per word, that of the second most toxic word (one odd word is no evidence), and of the most toxic expression."""
         words = LETTERS.findall((text or "").lower())
-        values = np.array([self.word(word) for word in words] or [0.0])
-        known = self.expressions
-        expression = max((known.get(pair, 0.0) for pair in zip(words, words[1:])), default=0.0)
+        values = np.array(list(map(self.__getitem__, words)) or [0.0])
+        expression = max(map(self.expressions.get, zip(words, words[1:]), repeat(0.0)), default=0.0)
         return float(values.mean()), float(np.partition(values, -2)[-2] if len(values) > 1 else min(values[0], 0.0)), max(expression, 0.0)
 
 
