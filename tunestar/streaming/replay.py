@@ -60,10 +60,11 @@ def replay_quarantine(spark: SparkSession, work: str) -> DataFrame:
     prepare(spark)
     done = read_partials(spark, join_path(work, "replayed"), T.StructType([T.StructField("batch_id", T.LongType())]))
     pending = read_partials(spark, join_path(work, "quarantine"), QUARANTINE_SCHEMA).join(done, "batch_id", "left_anti")
-    checked = validate_lines(pending.select("batch_id", "src_file", "line_no", F.col("line").alias("raw"), repaired_line("line").alias("line")))
+    checked = validate_lines(pending.select("batch_id", "src_file", "line_no", F.col("line").alias("raw"), repaired_line("line").alias("line"))).persist()
     for name, rows in (("recovered", typed_events(checked, "batch_id")),
                        ("remaining", checked.where("reason is not null").select("batch_id", "src_file", "line_no", F.col("raw").alias("line"), "reason"))):
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(join_path(work, name)))
+    checked.unpersist()
     pending.select("batch_id").distinct().write.mode("append").parquet(join_path(work, "replayed"))
     return read_partials(spark, join_path(work, "recovered"), VALID_SCHEMA).drop("batch_id")
 
