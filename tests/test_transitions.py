@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tunestar.plans import transitions
+from tunestar.sources.tables import log_events
 from tests.oracle import assert_same, duck
 
 EDGES_SQL = """
@@ -43,3 +44,8 @@ def test_rank_matches_linear_solution(spark, small):
     assert len(got) == n
     assert abs(sum(got.values()) - 1.0) < 1e-6
     assert max(abs(got[a] - exact[index[a]]) / exact[index[a]] for a in nodes) < 1e-4
+
+
+def test_transitions_are_stored_once(spark, small):
+    _, edges = transitions.artist_transitions(log_events(spark, small))
+    assert edges.inputFiles() and not any("log_events" in f for f in edges.inputFiles())

@@ -16,25 +16,35 @@ from ..functions.timeparts import event_date
 from ..operators.graph import connected_components, pagerank
 from ..operators.ordering import previous_in_order
 from ..operators.relational import deliveries_once, filter_plays, known_user
+from ..session import join_path, work_dir
+from ..sources.sinks import write_parquet
 from ..sources.tables import log_events
 
 PLAY_ORDER = ["ts", "itemInSession", "landed_at", "src_file", "line_no"]
 
 
+def played_artists(events: DataFrame) -> DataFrame:
+    return filter_plays(events).where(known_user() & F.col("artist").isNotNull())
+
+
 def artist_plays(events: DataFrame) -> DataFrame:
-    plays = filter_plays(events).where(known_user() & F.col("artist").isNotNull())
-    return deliveries_once(plays.select("userId", "sessionId", "artist", *PLAY_ORDER))
+    return deliveries_once(played_artists(events).select("userId", "sessionId", "artist", *PLAY_ORDER))
 
 
 def artist_transitions(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes, edges)``: every played artist, and weighted directed transitions."""
+    """``(nodes, edges)``: every played artist, and weighted directed transitions.
+
+    The transitions are stored once, as graph algorithms read them many times.
+    """
     plays = artist_plays(events)
     marked = previous_in_order(plays, ["userId", "sessionId"], PLAY_ORDER, event_date("ts"), ["artist"])
     moves = marked.where(F.col("has_prev") & (F.col("prev_artist") != F.col("artist")))
     edges = moves.groupBy(F.col("prev_artist").alias("src"), F.col("artist").alias("dst")).agg(
         F.count(F.lit(1)).alias("weight"))
-    nodes = plays.select(F.col("artist").alias("node")).distinct()
-    return nodes, edges
+    path = join_path(work_dir(events.sparkSession, "transitions"), "edges")
+    write_parquet(edges, path)
+    nodes = played_artists(events).select(F.col("artist").alias("node")).distinct()
+    return nodes, events.sparkSession.read.schema(edges.schema).parquet(path)
 
 
 def artist_transition_components(spark: SparkSession, root: str) -> DataFrame:
