@@ -78,6 +78,16 @@ def test_number_rows_is_a_permutation_and_repeatable(spark):
     assert _sorted(a.collect()) == _sorted(b.collect())
 
 
+def test_number_rows_drops_copies_in_its_own_shuffle(spark):
+    df = spark.createDataFrame(_skewed_rows(9), SCHEMA)
+    rows = df.union(df.limit(50))
+    once = number_rows(rows, df.columns, "id", 5, buckets=7, distinct=True)
+    assert _sorted(once.collect()) == _sorted(number_rows(rows.distinct(), df.columns, "id", 5, buckets=7).collect())
+    shuffles = {line.split("hashpartitioning(")[1] for line in once._jdf.queryExecution().executedPlan().toString().splitlines()
+                if "hashpartitioning(" in line}
+    assert all(s.startswith("_place") for s in shuffles)
+
+
 def test_merges_keep_nulls_and_order(spark):
     stored = spark.createDataFrame([(1, "Ann", None, "free")], "user_id int, first string, last string, level string")
     # made-up batch for the test: a stored user changes level, a new user arrives with a null name
