@@ -42,6 +42,14 @@ def test_lake_star_build_round_trip_and_rerun(spark, small, scratch):
     assert any(d.startswith("year=") for d in os.listdir(os.path.join(out, "songs.parquet")))
 
 
+def test_song_folders_are_written_by_several_tasks(spark, small, scratch):
+    songs, logs = _json_trees(spark, small, scratch)
+    pipelines.lake_star_build(spark, songs, logs, f"{scratch}/lake")
+    files = [(folder, name) for folder, _, names in os.walk(f"{scratch}/lake/songs.parquet") for name in names if name.startswith("part-")]
+    assert len({folder for folder, _ in files}) == len(files)  # one file each
+    assert len({name[:len("part-00000")] for _, name in files}) > 1
+
+
 def test_warehouse_load_reset_and_rerun(spark, small, scratch):
     db = os.path.join(scratch, "db")
     once = _counts(pipelines.warehouse_star_load(spark, small, db))
