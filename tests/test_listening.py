@@ -102,3 +102,9 @@ def test_pairs_of_split_groups(spark):
     want = Counter(pair for items in groups.values() for pair in itertools.combinations(items, 2))
     for size in (3, 1000):
         assert {(a, b): n for a, b, n in playlists.pairs_in_groups(members, ["g"], "item", size).collect()} == want
+
+
+def test_pairs_of_songs_are_not_joined_with_their_counts(spark, small):
+    plan = playlists.songs_played_together(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    # sessions meet themselves, and the names are added at the end
+    assert plan.count("Join Inner") <= 9
